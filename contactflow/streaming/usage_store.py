@@ -1,0 +1,107 @@
+"""A stored per-holder usage count table, upserted by batches of new conversations.
+
+Layout of a store folder::
+
+    store/
+      version=<n>-<run token>/
+        counts/      CLIENTE_ID, QTD         (Parquet)
+        batches/     batch_key               (the batches already applied)
+        _COMMITTED   written last; versions without it are ignored
+
+A merge reads the newest committed version, adds the counts of the batches
+it has not applied yet and writes the next version beside it. Keys present
+on both sides are updated, new keys inserted and NULL holder ids kept as one
+key (the join is null-safe). A batch already in the ledger is skipped, so
+re-applying it changes nothing. Old versions are never touched, so a failed
+merge leaves the previous version current, and every version reads back from
+files, which keeps lineage short however many merges run.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from contactflow.plans.contacts import usage_by_holder
+from contactflow.rules import DEFAULT_RULES, ContactRules
+from contactflow.sources import storage
+
+log = logging.getLogger(__name__)
+
+VERSION_PREFIX = "version="
+COMMIT_MARKER = "_COMMITTED"
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("CLIENTE_ID", T.LongType()),
+    T.StructField("QTD", T.LongType()),
+])
+
+
+def _versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    out = []
+    for name in storage.list_names(spark, store):
+        if not name.startswith(VERSION_PREFIX):
+            continue
+        path = f"{store.rstrip('/')}/{name}"
+        if storage.exists(spark, f"{path}/{COMMIT_MARKER}"):
+            out.append((int(name[len(VERSION_PREFIX):].split("-", 1)[0]), path))
+    return sorted(out)
+
+
+def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and path of the newest committed version (0, None when empty)."""
+    versions = _versions(spark, store)
+    return versions[-1] if versions else (0, None)
+
+
+def read_usage_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored counts: one row per CLIENTE_ID (NULL included) with QTD."""
+    _, path = current_version(spark, store)
+    if path is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/counts")
+
+
+def applied_batches(spark: SparkSession, store: str, key_type: T.DataType) -> DataFrame:
+    """Keys of the batches merged into the current version."""
+    _, path = current_version(spark, store)
+    schema = T.StructType([T.StructField("batch_key", key_type)])
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batches")
+
+
+def merge_usage_batches(interactions: DataFrame, subjects: DataFrame, store: str,
+                        batch_key: str, rules: ContactRules = DEFAULT_RULES) -> int:
+    """Merge every batch in interactions (told apart by batch_key) not yet applied.
+
+    Merging several batches at once equals merging them one by one in key
+    order, since counts add. Returns the number of batches applied.
+    """
+    spark = interactions.sparkSession
+    key_type = interactions.schema[batch_key].dataType
+    number, _ = current_version(spark, store)
+    done = applied_batches(spark, store, key_type)
+    keyed = interactions.withColumnRenamed(batch_key, "batch_key")
+    fresh = keyed.join(done, on="batch_key", how="left_anti")
+    new_keys = fresh.select("batch_key").distinct()
+    n_new = new_keys.count()
+    if n_new == 0:
+        log.info("no new batches to merge")
+        return 0
+    delta = usage_by_holder(fresh.drop("batch_key"), subjects, rules)
+    old = read_usage_store(spark, store)
+    joined = old.alias("o").join(
+        delta.alias("d"), F.col("o.CLIENTE_ID").eqNullSafe(F.col("d.CLIENTE_ID")), "full")
+    merged = joined.select(
+        F.coalesce(F.col("o.CLIENTE_ID"), F.col("d.CLIENTE_ID")).alias("CLIENTE_ID"),
+        (F.coalesce(F.col("o.QTD"), F.lit(0)) + F.coalesce(F.col("d.QTD"), F.lit(0)))
+        .cast("long").alias("QTD"))
+    target = f"{store.rstrip('/')}/{VERSION_PREFIX}{number + 1:09d}-{storage.run_token()}"
+    merged.write.parquet(f"{target}/counts")
+    done.unionByName(new_keys).write.parquet(f"{target}/batches")
+    storage.write_marker(spark, f"{target}/{COMMIT_MARKER}")
+    log.info("merged %d new batch(es) into version %d", n_new, number + 1)
+    return n_new

@@ -1,0 +1,92 @@
+"""Per-holder usage counts kept up to date by a Structured Streaming query.
+
+New conversations land as Parquet files in a folder. The query reads them
+in arrival order, keeps the qualifying ones (allow-listed subjects present
+in the static subjects table, broadcast to every task) and maintains a
+running count per holder id in the state store. Nothing is windowed and no
+watermark drops late rows: every conversation counts, whenever it happened.
+
+The checkpoint folder records which files were read and the state of every
+count, so a stopped query resumes where it stopped: no file is read twice
+and none is skipped.
+
+Each micro-batch writes the counts it changed to its own folder of the
+table::
+
+    table/batch_id=<n>/attempt=<run token>/   Parquet + _SUCCESS
+
+A replayed batch finds its committed folder and writes nothing; an attempt
+that died mid-write has no _SUCCESS and is ignored. Readers take, per
+holder id, the count of the latest batch that changed it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from contactflow.plans.contacts import usage_by_holder
+from contactflow.rules import DEFAULT_RULES, ContactRules
+from contactflow.schemas import INTERACTIONS
+from contactflow.sources import storage
+
+BATCH_PREFIX = "batch_id="
+ATTEMPT_PREFIX = "attempt="
+COMMIT_MARKER = "_SUCCESS"
+
+
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    for name in storage.list_names(spark, batch_folder):
+        path = f"{batch_folder}/{name}"
+        if name.startswith(ATTEMPT_PREFIX) and storage.exists(spark, f"{path}/{COMMIT_MARKER}"):
+            return path
+    return None
+
+
+def write_changed_counts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store one micro-batch's changed counts; a replayed batch is written once."""
+    spark = batch.sparkSession
+    folder = f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+    if _committed_attempt(spark, folder) is not None:
+        return
+    batch.select("CLIENTE_ID", "QTD").write.parquet(f"{folder}/{ATTEMPT_PREFIX}{storage.run_token()}")
+
+
+def start_usage_stream(spark: SparkSession, source: str, subjects: DataFrame, table: str,
+                       checkpoint: str, rules: ContactRules = DEFAULT_RULES,
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Start counting qualifying conversations landing in source into table.
+
+    available_now processes what has landed and stops (a scheduled run);
+    otherwise the query keeps running with the given trigger interval.
+    """
+    reader = spark.readStream.schema(INTERACTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    counts = usage_by_holder(reader.parquet(source), subjects, rules)
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: write_changed_counts(df, batch_id, table)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current count per holder id: the value written by the latest batch that changed it."""
+    paths = []
+    for name in storage.list_names(spark, table):
+        if name.startswith(BATCH_PREFIX):
+            attempt = _committed_attempt(spark, f"{table.rstrip('/')}/{name}")
+            if attempt is not None:
+                paths.append(attempt)
+    if not paths:
+        return spark.createDataFrame([], "CLIENTE_ID bigint, QTD bigint")
+    rows = (spark.read.option("basePath", table).schema(
+        "CLIENTE_ID bigint, QTD bigint, batch_id bigint, attempt string").parquet(*paths))
+    latest = rows.groupBy("CLIENTE_ID").agg(F.max_by("QTD", "batch_id").alias("QTD"))
+    return latest.select("CLIENTE_ID", F.col("QTD").cast("long").alias("QTD"))

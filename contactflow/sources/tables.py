@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,8 @@ def apply_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in stored]
     if missing:
         raise MissingInputError(f"table {table!r} lacks declared column(s): {', '.join(missing)}")
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -77,14 +80,20 @@ def load_tables(spark: SparkSession, tables_dir: str, names=None) -> Tables:
 
     Only the tables named are read (all eight by default); the others are
     left as empty frames with the declared schema, so a job pays only for the
-    inputs it uses.
+    inputs it uses. Each read checks the stored schema against the declared
+    one, which costs a small footer-reading job per table; those jobs are
+    submitted from parallel threads, so their latencies overlap.
     """
-    wanted = set(INPUT_TABLES) if names is None else set(names)
-    frames = {}
+    wanted = [n for n in INPUT_TABLES if names is None or n in set(names)]
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, table_path(tables_dir, name), INPUT_TABLES[name], name)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        loaded = dict(zip(wanted, pool.map(read, wanted)))
+    frames = {name: loaded.get(name) for name in INPUT_TABLES}
     for name, schema in INPUT_TABLES.items():
-        if name in wanted:
-            frames[name] = read_table(spark, table_path(tables_dir, name), schema, name)
-        else:
+        if frames[name] is None:
             frames[name] = spark.createDataFrame([], schema)
     return Tables(**frames)
 

@@ -217,6 +217,23 @@ SELECT id, count(*) AS copies FROM interactions GROUP BY id HAVING count(*) > 1
 """
 
 
+def duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dependents registered more than once under different ids, reported, never merged."""
+    return quality.duplicate_people(load_tables(spark, tables_dir, ["dependents"]).dependents)
+
+
+DUPLICATE_PEOPLE_SQL = """
+WITH g AS (
+    SELECT holder_id, name, tax_id, birth_date, count(*) AS copies, min(id) AS first_id
+    FROM dependents GROUP BY holder_id, name, tax_id, birth_date HAVING count(*) > 1
+)
+SELECT d.id, d.holder_id, d.name, d.tax_id, d.birth_date, g.first_id, g.copies
+FROM dependents d JOIN g
+  ON d.holder_id IS NOT DISTINCT FROM g.holder_id AND d.name IS NOT DISTINCT FROM g.name
+ AND d.tax_id IS NOT DISTINCT FROM g.tax_id AND d.birth_date IS NOT DISTINCT FROM g.birth_date
+"""
+
+
 def phone_linked_households(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listed households grouped through chains of shared cleaned phones."""
     t = load_tables(spark, tables_dir, ["holders", "dependents", "addresses", "statuses",

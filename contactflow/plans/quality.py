@@ -64,3 +64,27 @@ def redelivered_interactions(interactions: DataFrame) -> DataFrame:
     """Conversation ids stored more than once, with the number of copies."""
     counts = interactions.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     return counts.filter(F.col("copies") > 1)
+
+
+PERSON_KEYS = ("holder_id", "name", "tax_id", "birth_date")
+
+
+def duplicate_people(dependents: DataFrame) -> DataFrame:
+    """Dependents registered more than once under different ids.
+
+    Rows are alike when holder, name, tax id and birth date are equal, NULL
+    matching NULL (children often have no tax id). One row per registration
+    in such a group, with the group's smallest id and its size. The list
+    itself never merges them; this only reports them.
+
+    Groups are counted with a partial aggregate, then joined back on the
+    person key, so a very large group is split by skew handling instead of
+    being gathered into one task.
+    """
+    groups = (dependents.groupBy(*PERSON_KEYS)
+              .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
+              .filter(F.col("copies") > 1))
+    d, g = dependents.alias("d"), groups.alias("g")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"g.{k}")) for k in PERSON_KEYS]
+    joined = d.join(g, on=same[0] & same[1] & same[2] & same[3], how="inner")
+    return joined.select("d.id", *[F.col(f"d.{k}") for k in PERSON_KEYS], "g.first_id", "g.copies")

@@ -98,6 +98,23 @@ def load_tables(spark: SparkSession, tables_dir: str, names=None) -> Tables:
     return Tables(**frames)
 
 
+def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
+    """The eight input tables from the session catalog (metastore tables or views).
+
+    Catalog tables carry their schema, so no file footer is read; the
+    declared schema is still applied and checked.
+    """
+    def read(name: str) -> DataFrame:
+        full = f"{database}.{name}" if database else name
+        try:
+            df = spark.table(full)
+        except AnalysisException as exc:
+            raise MissingInputError(f"input table {full!r} not found in the catalog") from exc
+        return apply_schema(df, INPUT_TABLES[name], full)
+
+    return Tables(**{name: read(name) for name in INPUT_TABLES})
+
+
 def table_row_counts(tables: Tables) -> DataFrame:
     """One row per input table: table_name and row_count of stored rows.
 

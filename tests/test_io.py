@@ -125,3 +125,20 @@ def test_date_literals_default(spark):
     from contactflow.functions import as_of_date
     assert spark.range(1).select(as_of_date(dt.date(2025, 2, 28))).collect()[0][0] == dt.date(2025, 2, 28)
     assert spark.range(1).select(as_of_date("2025-02-28")).collect()[0][0] == dt.date(2025, 2, 28)
+
+
+def test_catalog_tables_and_cli(spark, scratch):
+    from contactflow.__main__ import main
+    from contactflow.sources.tables import load_catalog_tables
+    t = make_tables(spark, holders=[holder(1), holder(2, age=10)])
+    t.register_views()
+    loaded = load_catalog_tables(spark)
+    assert loaded.holders.count() == 2
+    target = os.path.join(scratch, "published")
+    tables_dir = os.path.join(scratch, "tables")
+    for name, df in t.items():
+        df.write.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    assert main(["refresh", "--tables", tables_dir, "--target", target]) == 0
+    assert sorted(r.ID for r in read_snapshot(spark, target).collect()) == ["1"]
+    assert main(["refresh", "--tables", os.path.join(scratch, "absent"), "--target", target]) == 1
+    assert sorted(r.ID for r in read_snapshot(spark, target).collect()) == ["1"]

@@ -18,7 +18,8 @@ def test_contact_list_plan(spark, sf001):
     text = plan_text(df)
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
-    assert optimized_text(df).count("interactions.parquet") <= 1 or text.count("interactions.parquet") == 1
+    assert text.count("interactions.parquet]") == 1
+    assert text.count("addresses.parquet]") == 1
     assert "Sort [" not in optimized_text(df)
 
 

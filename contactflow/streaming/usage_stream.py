@@ -18,6 +18,11 @@ table::
 A replayed batch finds its committed folder and writes nothing; an attempt
 that died mid-write has no _SUCCESS and is ignored. Readers take, per
 holder id, the count of the latest batch that changed it.
+
+Compaction folds everything up to the latest batch into one base folder
+(``table/base=<n>/attempt=<token>/``); readers then read that base and only
+the batches after it, so reading stays proportional to the number of
+holders, not to the age of the stream.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from contactflow.schemas import INTERACTIONS
 from contactflow.sources import storage
 
 BATCH_PREFIX = "batch_id="
+BASE_PREFIX = "base="
 ATTEMPT_PREFIX = "attempt="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -76,17 +82,53 @@ def start_usage_stream(spark: SparkSession, source: str, subjects: DataFrame, ta
     return writer.start()
 
 
-def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current count per holder id: the value written by the latest batch that changed it."""
-    paths = []
+def _committed(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, str]]:
+    out = []
     for name in storage.list_names(spark, table):
-        if name.startswith(BATCH_PREFIX):
+        if name.startswith(prefix):
             attempt = _committed_attempt(spark, f"{table.rstrip('/')}/{name}")
             if attempt is not None:
-                paths.append(attempt)
-    if not paths:
+                out.append((int(name[len(prefix):]), attempt))
+    return sorted(out)
+
+
+def _read_counts(spark: SparkSession, parts: list[tuple[int, str]]) -> DataFrame:
+    """One scan over the given folders; each row carries the batch number in its path."""
+    rows = spark.read.schema("CLIENTE_ID bigint, QTD bigint").parquet(*[path for _, path in parts])
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id|base)=([0-9]+)/", 1)
+    return rows.select("CLIENTE_ID", "QTD", number.cast("bigint").alias("batch_id"))
+
+
+def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current count per holder id: the value written by the latest batch that changed it.
+
+    Reads the newest compacted base, if any, and the batches after it.
+    """
+    bases = _committed(spark, table, BASE_PREFIX)
+    since = bases[-1][0] if bases else -1
+    parts = bases[-1:] + [b for b in _committed(spark, table, BATCH_PREFIX) if b[0] > since]
+    if not parts:
         return spark.createDataFrame([], "CLIENTE_ID bigint, QTD bigint")
-    rows = (spark.read.option("basePath", table).schema(
-        "CLIENTE_ID bigint, QTD bigint, batch_id bigint, attempt string").parquet(*paths))
-    latest = rows.groupBy("CLIENTE_ID").agg(F.max_by("QTD", "batch_id").alias("QTD"))
+    latest = _read_counts(spark, parts).groupBy("CLIENTE_ID").agg(
+        F.max_by("QTD", "batch_id").alias("QTD"))
     return latest.select("CLIENTE_ID", F.col("QTD").cast("long").alias("QTD"))
+
+
+def compact_usage_table(spark: SparkSession, table: str) -> int | None:
+    """Fold the current counts into a new base folder; returns the batch it covers.
+
+    Safe while the stream runs: batches written later have higher ids and are
+    read on top of the base. Nothing is deleted.
+    """
+    batches = _committed(spark, table, BATCH_PREFIX)
+    bases = _committed(spark, table, BASE_PREFIX)
+    if not batches or (bases and bases[-1][0] >= batches[-1][0]):
+        return bases[-1][0] if bases else None
+    through = batches[-1][0]
+    since = bases[-1][0] if bases else -1
+    parts = bases[-1:] + [b for b in batches if since < b[0] <= through]
+    current = _read_counts(spark, parts).groupBy("CLIENTE_ID").agg(
+        F.max_by("QTD", "batch_id").alias("QTD"))
+    target = f"{table.rstrip('/')}/{BASE_PREFIX}{through:012d}/{ATTEMPT_PREFIX}{storage.run_token()}"
+    current.write.parquet(target)
+    return through

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contactflow.plans.contacts import usage_by_holder
 from contactflow.streaming.usage_store import merge_usage_batches, read_usage_store
-from contactflow.streaming.usage_stream import read_usage_table, start_usage_stream
+from contactflow.streaming.usage_stream import compact_usage_table, read_usage_table, start_usage_stream
 from tables import interaction, make_tables
 
 DAY = dt.datetime(2024, 1, 1, 9, 0)
@@ -36,6 +36,8 @@ def test_stream_survives_restart(spark, scratch):
     first.repartition(3).write.parquet(os.path.join(landing, "w1"))
     start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
     partial = {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()}
+    assert compact_usage_table(spark, table) is not None
+    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == partial
     second.repartition(3).write.parquet(os.path.join(landing, "w2"))
     start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
     final = {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()}

@@ -50,9 +50,10 @@ from contactflow.rules import (
     HOLDER_TYPE,
     ContactRules,
 )
-from contactflow.schemas import CONTACT_LIST_COLUMNS, ROSTER_COLUMNS
+from contactflow.schemas import ROSTER_COLUMNS
 from contactflow.sources.tables import Tables
 
+
 def eligibility_steps(rules: ContactRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
     """The holder eligibility rules, named, in the order they are applied.
 
@@ -290,7 +291,3 @@ def rejected_phones(tables: Tables, rules: ContactRules = DEFAULT_RULES,
     return (roster.filter(~listed_phone(rules))
             .select("TIPO", "ID", "CLIENTE_ID", "TELEFONE_RAW", "TELEFONE_LIMPO"))
 
-
-def published_columns() -> tuple[str, ...]:
-    """Header of the published list, in order."""
-    return CONTACT_LIST_COLUMNS

@@ -217,6 +217,23 @@ SELECT id, count(*) AS copies FROM interactions GROUP BY id HAVING count(*) > 1
 """
 
 
+def channel_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying conversations and distinct households per normalized service channel."""
+    t = load_tables(spark, tables_dir, ["interactions", "subjects"])
+    return reports.channel_usage(plan.qualifying_interactions(t.interactions, t.subjects, DEFAULT_RULES))
+
+
+CHANNEL_USAGE_SQL = """
+SELECT upper(trim(i.channel, ' ')) AS channel, count(*) AS interactions,
+       count(DISTINCT i.holder_id) AS households
+FROM interactions i JOIN subjects s ON i.subject_id = s.id
+WHERE i.subject_id IN (1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16, 17, 18, 19, 20, 21, 24, 27,
+                       28, 29, 30, 33, 34, 36, 39, 41, 42, 43, 44, 45, 46, 47, 55, 61, 62, 64,
+                       65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97)
+GROUP BY 1
+"""
+
+
 def duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dependents registered more than once under different ids, reported, never merged."""
     return quality.duplicate_people(load_tables(spark, tables_dir, ["dependents"]).dependents)

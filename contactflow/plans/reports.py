@@ -138,3 +138,19 @@ def approx_used_households(qualifying: DataFrame, relative_error: float = 0.005)
     """
     ids = qualifying.filter(F.col("holder_id").isNotNull())
     return ids.agg(F.approx_count_distinct("holder_id", relative_error).alias("households"))
+
+
+def channel_usage(qualifying: DataFrame) -> DataFrame:
+    """Qualifying conversations and distinct households per service channel.
+
+    Channel spellings are normalized (outer spaces trimmed, upper-cased);
+    NULL is a channel of its own. Counted per (channel, household) first, so
+    a busy household is one row per partition before the final count, and
+    distinct households are exact without a global distinct.
+    """
+    channel = F.upper(F.btrim(F.col("channel"), F.lit(" "))).alias("channel")
+    per_household = (qualifying.select(channel, "holder_id")
+                     .groupBy("channel", "holder_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_household.groupBy("channel").agg(
+        F.sum("n").cast("long").alias("interactions"),
+        F.count("holder_id").alias("households"))

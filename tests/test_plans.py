@@ -37,3 +37,24 @@ def test_allow_list_reaches_scan(spark, sf001):
 def test_top_k_is_not_a_global_sort(spark, sf001):
     text = plan_text(reports.heaviest_users(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_contact_list_shuffles_at_scale(spark, sf001):
+    """With only the few-kilobyte lookups small enough to broadcast, as on large inputs,
+    the list needs five shuffles: persons, holders and addresses by address, the household,
+    and the pre-aggregated usage counts."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, str(16 * 1024))
+        text = plan_text(contacts.contact_list(spark, sf001))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert text.count("Exchange hashpartitioning") == 5
+    assert text.count("HashAggregate") == 2
+    assert "CartesianProduct" not in text

@@ -19,7 +19,8 @@ from contactflow.sources.tables import MissingInputError, apply_schema, load_tab
 from contactflow.sources.text_table import read_text_table, write_text_table
 from tables import D, holder, make_tables
 
-TRICKY = [("007", "", 'a, "quoted"\nline', "  padded\t "), ("1", "x", "", " ")]
+TRICKY = [("007", "", 'a, "quoted"\nline', "  padded\t "), ("1", "x", "", " "),
+          ("a\rb", "c\r\nd", '"lead', "back\\slash"), ("#hash", "\t", "ç̃ é", "x,y")]
 
 
 def test_text_table_round_trip(spark, scratch):

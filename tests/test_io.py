@@ -143,3 +143,15 @@ def test_catalog_tables_and_cli(spark, scratch):
     assert sorted(r.ID for r in read_snapshot(spark, target).collect()) == ["1"]
     assert main(["refresh", "--tables", os.path.join(scratch, "absent"), "--target", target]) == 1
     assert sorted(r.ID for r in read_snapshot(spark, target).collect()) == ["1"]
+
+
+def test_jdbc_query_read_splits(spark):
+    rows = [holder(i, age=10 + i) for i in range(1, 21)]
+    source = make_tables(spark, holders=rows).holders
+    url = f"jdbc:derby:memory:query_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(source, url, "HOLDERS", properties=props)
+    back = read_jdbc(spark, url, query='SELECT "id", "age" FROM HOLDERS WHERE "age" >= 18',
+                     partition_column="id", num_partitions=4, properties=props)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r[0] for r in back.collect()) == list(range(8, 21))

@@ -15,6 +15,9 @@ key (the join is null-safe). A batch already in the ledger is skipped, so
 re-applying it changes nothing. Old versions are never touched, so a failed
 merge leaves the previous version current, and every version reads back from
 files, which keeps lineage short however many merges run.
+
+A store has one writer at a time (one scheduled merge job); two concurrent
+merges would both write the next version number.
 """
 
 from __future__ import annotations

@@ -58,3 +58,54 @@ def test_merge_store_is_idempotent(spark, scratch):
     assert got == _exact(t)
     assert merge_usage_batches(daily, t.subjects, store, "day") == 0
     assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == got
+
+
+def test_stream_recovers_from_a_batch_that_dies_mid_write(spark, scratch, monkeypatch):
+    import pytest
+
+    from contactflow.streaming import usage_stream
+
+    t = make_tables(spark, interactions=_rows())
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    t.interactions.repartition(4).write.parquet(os.path.join(landing, "w1"))
+    real = usage_stream.write_changed_counts
+
+    def dies_on_second_batch(batch, batch_id, target):
+        if batch_id == 1:
+            folder = os.path.join(target, f"batch_id={batch_id:012d}", "attempt=partial")
+            batch.limit(1).write.parquet(os.path.join(folder, "part"))
+            raise RuntimeError("made-up crash for the test")
+        real(batch, batch_id, target)
+
+    monkeypatch.setattr(usage_stream, "write_changed_counts", dies_on_second_batch)
+    query = start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    monkeypatch.setattr(usage_stream, "write_changed_counts", real)
+    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == _exact(t)
+
+
+def test_merge_that_dies_before_commit_is_ignored(spark, scratch, monkeypatch):
+    import pytest
+
+    from contactflow.sources import storage
+    from contactflow.streaming import usage_store
+
+    t = make_tables(spark, interactions=_rows())
+    daily = t.interactions.withColumn("day", F.to_date("logged_at"))
+    store = os.path.join(scratch, "store")
+    assert merge_usage_batches(daily.filter(F.col("day") <= "2024-01-02"), t.subjects, store, "day") == 2
+    before = {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()}
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("made-up crash for the test")
+
+    monkeypatch.setattr(usage_store.storage, "write_marker", crash)
+    with pytest.raises(RuntimeError):
+        merge_usage_batches(daily, t.subjects, store, "day")
+    monkeypatch.undo()
+    assert storage.write_marker is not crash
+    assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == before
+    assert merge_usage_batches(daily, t.subjects, store, "day") == 5
+    assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == _exact(t)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,25 +51,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The eight input tables of the contact-list jobs."""
+    """The input tables of the contact-list jobs, by name.
 
-    holders: DataFrame
-    dependents: DataFrame
-    addresses: DataFrame
-    statuses: DataFrame
-    payment_methods: DataFrame
-    plans: DataFrame
-    interactions: DataFrame
-    subjects: DataFrame
+    A job may load only the tables it needs; asking for one that was not
+    loaded is an error naming it, never a silently empty frame.
+    """
+
+    def __init__(self, **frames: DataFrame | None) -> None:
+        unknown = set(frames) - set(INPUT_TABLES)
+        if unknown:
+            raise ValueError(f"unknown input table(s): {', '.join(sorted(unknown))}")
+        self._frames = {name: df for name, df in frames.items() if df is not None}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        frames = self.__dict__.get("_frames", {})
+        if name in frames:
+            return frames[name]
+        if name in INPUT_TABLES:
+            raise MissingInputError(f"input table {name!r} was not loaded for this job")
+        raise AttributeError(name)
 
     def items(self):
-        """(name, DataFrame) pairs in the declared order."""
-        return [(name, getattr(self, name)) for name in INPUT_TABLES]
+        """(name, DataFrame) pairs of the loaded tables, in the declared order."""
+        return [(name, self._frames[name]) for name in INPUT_TABLES if name in self._frames]
 
     def register_views(self) -> None:
-        """Register every table as a temporary view under its own name."""
+        """Register every loaded table as a temporary view under its own name."""
         for name, df in self.items():
             df.createOrReplaceTempView(name)
 
@@ -78,11 +87,10 @@ class Tables:
 def load_tables(spark: SparkSession, tables_dir: str, names=None) -> Tables:
     """Read the input tables stored as '<name>.parquet' in one folder.
 
-    Only the tables named are read (all eight by default); the others are
-    left as empty frames with the declared schema, so a job pays only for the
-    inputs it uses. Each read checks the stored schema against the declared
-    one, which costs a small footer-reading job per table; those jobs are
-    submitted from parallel threads, so their latencies overlap.
+    Only the tables named are read (all eight by default), so a job pays
+    only for the inputs it uses. Each read checks the stored schema against
+    the declared one, which costs a small footer-reading job per table; those
+    jobs are submitted from parallel threads, so their latencies overlap.
     """
     wanted = [n for n in INPUT_TABLES if names is None or n in set(names)]
 
@@ -91,11 +99,7 @@ def load_tables(spark: SparkSession, tables_dir: str, names=None) -> Tables:
 
     with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
         loaded = dict(zip(wanted, pool.map(read, wanted)))
-    frames = {name: loaded.get(name) for name in INPUT_TABLES}
-    for name, schema in INPUT_TABLES.items():
-        if frames[name] is None:
-            frames[name] = spark.createDataFrame([], schema)
-    return Tables(**frames)
+    return Tables(**loaded)
 
 
 def load_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:

@@ -155,3 +155,10 @@ def test_jdbc_query_read_splits(spark):
                      partition_column="id", num_partitions=4, properties=props)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r[0] for r in back.collect()) == list(range(8, 21))
+
+
+def test_unloaded_table_is_an_error(spark, sf0001):
+    t = load_tables(spark, sf0001, ["holders"])
+    assert [name for name, _ in t.items()] == ["holders"]
+    with pytest.raises(MissingInputError, match="interactions"):
+        t.interactions

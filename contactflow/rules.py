@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-# Reference date of the fixtures; jobs default to it so that runs repeat.
+# Default reference date of the list; jobs use it unless told otherwise, so runs repeat.
 DEFAULT_AS_OF = dt.date(2025, 2, 28)
 
 # Conversation subjects that count as using the service (51 ids, in order).

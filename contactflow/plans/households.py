@@ -7,9 +7,11 @@ smallest household), never as all pairs, so a phone shared by millions of
 rows costs one edge per household. Components are found with the
 alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), which converge in
-O(log^2 n) rounds; each round is two joins and two aggregations. Each
-round's edges are checkpointed to the shared checkpoint folder so lineage
-does not grow with the number of rounds.
+O(log^2 n) rounds; each round is two joins and two aggregations. Rounds stop
+as soon as the edges form a star forest (checked with one semi join and one
+count), so no round is spent confirming the result. Each round's edges are
+checkpointed to the shared checkpoint folder so lineage does not grow with
+the number of rounds.
 """
 
 from __future__ import annotations
@@ -48,8 +50,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge points straight at a root, each node at exactly one.
+
+    Edges always point from a larger node to a smaller one and every round
+    keeps the connected components, so a star forest is the end state: each
+    star is one component and its center is the component's smallest node.
+    """
+    targets_that_point = edges.join(edges.select(F.col("src").alias("dst")).distinct(),
+                                    on="dst", how="left_semi")
+    if not targets_that_point.isEmpty():
+        return False
+    return edges.groupBy("src").count().filter(F.col("count") > 1).isEmpty()
 
 
 def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -57,17 +69,14 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = edges.checkpoint()
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        if _same(after, current):
-            current = after
-            break
-        current = after
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    pointed = current.groupBy("src").agg(F.min("dst").alias("label"))
-    roots = current.select(F.col("dst").alias("src")).distinct().join(
-        pointed.select("src"), on="src", how="left_anti").withColumn("label", F.col("src"))
+    rounds = 0
+    while not is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
+    pointed = current.select("src", F.col("dst").alias("label"))
+    roots = current.select(F.col("dst").alias("src")).distinct().withColumn("label", F.col("src"))
     return pointed.unionByName(roots).select(F.col("src").alias("node"), "label")
 
 

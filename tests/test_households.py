@@ -48,3 +48,15 @@ def test_long_chain_and_hot_phone(spark):
     hot = [(1000 + i, "hot") for i in range(200)]
     alone = [(5000, "solo"), (5001, "solo2")]
     check(spark, chain + hot + alone)
+
+
+def test_star_forest_check(spark):
+    from contactflow.plans.households import is_star_forest
+
+    def edges(pairs):
+        return spark.createDataFrame(pairs, "src bigint, dst bigint")
+
+    assert is_star_forest(edges([(2, 1), (3, 1), (9, 7)]))
+    assert not is_star_forest(edges([(3, 2), (2, 1)]))
+    assert not is_star_forest(edges([(3, 1), (3, 2)]))
+    assert is_star_forest(edges([]))

@@ -150,7 +150,7 @@ def test_jdbc_query_read_splits(spark):
     source = make_tables(spark, holders=rows).holders
     url = f"jdbc:derby:memory:query_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    write_jdbc(source, url, "HOLDERS", properties=props)
+    write_jdbc(source.repartition(6), url, "HOLDERS", properties=props, max_connections=2, batch_size=3)
     back = read_jdbc(spark, url, query='SELECT "id", "age" FROM HOLDERS WHERE "age" >= 18',
                      partition_column="id", num_partitions=4, properties=props)
     assert back.rdd.getNumPartitions() == 4

@@ -85,6 +85,17 @@ FROM ({CONTACT_LIST_SQL}) WHERE TIPO = 'TITULAR' GROUP BY FORMA_PAGAMENTO
 """
 
 
+def household_tenure_cohorts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Listed holders per plan-start year and tenure label."""
+    return reports.household_tenure_cohorts(_contacts(spark, tables_dir, as_of))
+
+
+HOUSEHOLD_TENURE_COHORTS_SQL = f"""
+SELECT year(DATA_INICIO_PLANO) AS start_year, TEMPO_DE_CASA, count(*) AS holders
+FROM ({CONTACT_LIST_SQL}) WHERE TIPO = 'TITULAR' GROUP BY 1, 2
+"""
+
+
 def shared_phones(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleaned phones on two or more listed rows."""
     return reports.shared_phones(_contacts(spark, tables_dir, as_of))

@@ -154,3 +154,13 @@ def channel_usage(qualifying: DataFrame) -> DataFrame:
     return per_household.groupBy("channel").agg(
         F.sum("n").cast("long").alias("interactions"),
         F.count("holder_id").alias("households"))
+
+
+def household_tenure_cohorts(contacts: DataFrame) -> DataFrame:
+    """Listed holders per plan-start year and tenure label, to size campaigns by seniority.
+
+    The year is NULL for holders without a plan start (their label is ' Meses').
+    """
+    holders = contacts.filter(F.col("TIPO") == HOLDER_TYPE)
+    return (holders.groupBy(F.year("DATA_INICIO_PLANO").alias("start_year"), "TEMPO_DE_CASA")
+            .agg(F.count(F.lit(1)).alias("holders")))

@@ -37,6 +37,9 @@ AGE_BANDS = (
 )
 INVALID_AGE_LABEL = "Idade inválida"
 
+# Holder status of households in arrears (INADIMPLENTE), for collections lists.
+DELINQUENT_STATUS = 5
+
 # Published row types and usage labels.
 HOLDER_TYPE = "TITULAR"
 DEPENDENT_TYPE = "DEPENDENTE"

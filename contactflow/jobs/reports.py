@@ -291,3 +291,28 @@ SELECT g.CLIENTE_ID, g.group_id, count(*) OVER (PARTITION BY g.group_id) AS grou
 FROM groups g
 """
 
+
+
+def usage_recency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per listed household, the day of its last qualifying conversation and the days since it."""
+    t = load_tables(spark, tables_dir)
+    contacts = plan.contact_list(t, DEFAULT_RULES, as_of)
+    qualifying = plan.qualifying_interactions(t.interactions, t.subjects, DEFAULT_RULES)
+    return reports.usage_recency(contacts, qualifying, as_of)
+
+
+USAGE_RECENCY_SQL = f"""
+WITH last AS (
+    SELECT i.holder_id, max(i.opened_at) AS last_opened
+    FROM interactions i JOIN subjects s ON i.subject_id = s.id
+    WHERE i.subject_id IN (1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16, 17, 18, 19, 20, 21, 24, 27,
+                           28, 29, 30, 33, 34, 36, 39, 41, 42, 43, 44, 45, 46, 47, 55, 61, 62, 64,
+                           65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97)
+      AND i.opened_at < TIMESTAMP '2025-03-01 00:00:00'
+    GROUP BY i.holder_id
+)
+SELECT c.ID, c.NOME, c.TELEFONE, c.USO, CAST(l.last_opened AS DATE) AS last_conversation,
+       CAST(datediff('day', CAST(l.last_opened AS DATE), DATE '2025-02-28') AS INTEGER) AS days_since
+FROM ({CONTACT_LIST_SQL}) c LEFT JOIN last l ON c.ID = l.holder_id
+WHERE c.TIPO = 'TITULAR'
+"""

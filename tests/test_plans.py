@@ -58,3 +58,14 @@ def test_contact_list_shuffles_at_scale(spark, sf001):
     assert text.count("Exchange hashpartitioning") == 5
     assert text.count("HashAggregate") == 2
     assert "CartesianProduct" not in text
+
+
+def test_recency_bound_reaches_scan(spark, sf001):
+    """The as-of bound and the allow-list are Parquet filters, and the latest opening
+    is a partial max before the shuffle."""
+    df = reports.usage_recency(spark, sf001)
+    text = plan_text(df)
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "LessThan(opened_at,2025-03-01T00:00)" in formatted
+    assert "partial_max(opened_at" in text
+    assert "EvalPython" not in text and "CartesianProduct" not in text

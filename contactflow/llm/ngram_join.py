@@ -261,6 +261,13 @@ def _still_apart(led: DataFrame, compared: DataFrame, sets: DataFrame, labels: D
     return pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
 
 
+def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """documents with one row of each group of near duplicates, that with the smallest doc_id. Rows without doc_id stay."""
+    named = documents.filter("doc_id IS NOT NULL")
+    first = near_duplicates(named.select("doc_id", "text"), similarity).filter("doc_id = component_id").select("doc_id").distinct()
+    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(documents.filter("doc_id IS NULL"))
+
+
 def document_groups(spark, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))

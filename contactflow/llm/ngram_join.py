@@ -30,7 +30,8 @@ from contactflow.plans.households import component_labels
 
 SIMILARITY = 0.75
 WORDS = 5
-FREQUENT = 32
+FREQUENT = 16
+STRETCH = 5_000_000
 MOST_FREQUENT = 1 << 20
 FRAGMENTS = 4
 DOUBT = 1e-12
@@ -48,7 +49,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
-    """Rows of two kinds: (doc_id, set_key, n) per document and (shingle, n) for shingles met often in one stretch of texts."""
+    """Rows of two kinds: (doc_id, set_key, n) per document and (shingle, n) for shingles met again in one stretch of texts."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -56,7 +57,7 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
 
         def often() -> pa.RecordBatch:
             shingle, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= 3
+            often = n >= 2
             none = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, pa.array(n[often]), pa.array(shingle[often].astype(np.int64))], names=names)
 
@@ -68,7 +69,7 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
             new[np.unique(key, return_index=True)[1]] = True
             held.append(found[new[owner]])
             total += len(held[-1])
-            if total > 2_000_000:
+            if total > STRETCH:
                 yield often()
                 held, total = [], 0
         if held:

@@ -18,7 +18,7 @@ import logging
 import sys
 
 from contactflow.plans.refresh import refresh_snapshot
-from contactflow.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from contactflow.rules import DEFAULT_RULES
 from contactflow.session import build_session
 from contactflow.sources.tables import load_catalog_tables, load_tables
 
@@ -33,8 +33,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     source.add_argument("--tables", help="folder holding <name>.parquet for the eight inputs")
     source.add_argument("--database", help="catalog database holding the eight input tables")
     refresh.add_argument("--target", required=True, help="snapshot folder to publish into")
-    refresh.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(),
-                         help="reference date (YYYY-MM-DD), or 'today'")
+    refresh.add_argument("--as-of", default="today",
+                         help="reference date (YYYY-MM-DD); today if not given")
     return parser.parse_args(argv)
 
 

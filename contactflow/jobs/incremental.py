@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,21 @@ from contactflow.sources.tables import load_tables
 from contactflow.streaming.usage_store import merge_usage_batches, read_usage_store
 
 
-def usage_counts_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def usage_counts_merge(spark: SparkSession, tables_dir: str, store: str | None = None,
+                       since: dt.date | None = None) -> DataFrame:
     """Merge conversations into a usage store, one batch per calendar date of logged_at.
 
-    Dates are merged year by year in date order (each merge takes every
-    not-yet-applied daily batch of that year), then the stored table is read.
+    All dates not yet applied are counted in one read. A daily run gives the
+    first date it may find new rows for as since; the bound is on logged_at
+    itself, so the scan skips older rows. Returns the stored table.
     """
     store = store or fresh_folder(spark, "usage-store")
     t = load_tables(spark, tables_dir, ["interactions", "subjects"])
-    daily = t.interactions.withColumn("batch_date", F.to_date("logged_at"))
-    years = sorted(r[0] for r in daily.select(F.year("batch_date")).distinct().collect())
-    for year in years:
-        batch = daily.filter(F.year("batch_date") == year)
-        merge_usage_batches(batch, t.subjects, store, "batch_date", DEFAULT_RULES)
+    recent = t.interactions
+    if since is not None:
+        recent = recent.filter(F.col("logged_at") >= F.lit(since).cast("timestamp_ntz"))
+    daily = recent.withColumn("batch_date", F.to_date("logged_at"))
+    merge_usage_batches(daily, t.subjects, store, "batch_date", DEFAULT_RULES)
     return read_usage_store(spark, store)
 
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.jobs.contacts import CONTACT_LIST_SQL, EXPORT_FRAME_SQL, export_frame
+from contactflow.plans.contacts import listed_members
 from contactflow.plans.refresh import refresh_snapshot as refresh_plan
 from contactflow.plans.refresh import result_summary as summary_plan
 from contactflow.plans.refresh import summary_frame
 from contactflow.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from contactflow.schemas import CONTACT_LIST_COLUMNS
 from contactflow.sources.storage import fresh_folder
 from contactflow.sources.tables import load_tables, table_row_counts
 from contactflow.sources.text_table import read_text_table, write_text_table
@@ -57,7 +59,8 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 def result_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row count and column names of the published text form."""
-    return summary_plan(export_frame(spark, tables_dir, as_of))
+    listed = listed_members(load_tables(spark, tables_dir, ["holders", "dependents"]), DEFAULT_RULES, as_of)
+    return summary_plan(listed, CONTACT_LIST_COLUMNS)
 
 
 RESULT_SUMMARY_SQL = f"""

@@ -186,9 +186,9 @@ FROM interactions i JOIN subjects s ON i.subject_id = s.id
 
 def left_join_usage(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every roster member with its household's qualifying-interaction count."""
-    t = load_tables(spark, tables_dir)
+    t = load_tables(spark, tables_dir, ["holders", "dependents", "interactions", "subjects"])
     usage = contacts.usage_by_holder(t.interactions, t.subjects)
-    roster = contacts.member_roster(t, DEFAULT_RULES, as_of).select("TIPO", "ID", "CLIENTE_ID")
+    roster = contacts.roster_persons(t, DEFAULT_RULES, as_of).select("TIPO", "ID", "CLIENTE_ID")
     return roster.join(usage, on="CLIENTE_ID", how="left").select("TIPO", "ID", "CLIENTE_ID", "QTD")
 
 

@@ -29,6 +29,14 @@ def _contacts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     return plan.contact_list(load_tables(spark, tables_dir), DEFAULT_RULES, as_of)
 
 
+def _members(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    return plan.listed_members(load_tables(spark, tables_dir, ["holders", "dependents"]), DEFAULT_RULES, as_of)
+
+
+def _holders(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    return plan.listed_holders(load_tables(spark, tables_dir, ["holders"]), DEFAULT_RULES, as_of)
+
+
 def non_user_contacts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The campaign list: listed members whose household never used the service."""
     return reports.non_user_contacts(_contacts(spark, tables_dir, as_of))
@@ -52,7 +60,7 @@ SELECT CIDADE, USO, count(*) AS members FROM ({CONTACT_LIST_SQL}) GROUP BY CIDAD
 
 def age_band_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listed members per member type and age band."""
-    return reports.age_band_summary(_contacts(spark, tables_dir, as_of))
+    return reports.age_band_summary(_members(spark, tables_dir, as_of))
 
 
 AGE_BAND_SUMMARY_SQL = f"""
@@ -62,7 +70,7 @@ SELECT TIPO, FAIXA_ETARIA, count(*) AS members FROM ({CONTACT_LIST_SQL}) GROUP B
 
 def tenure_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listed holders per tenure label."""
-    return reports.tenure_summary(_contacts(spark, tables_dir, as_of))
+    return reports.tenure_summary(_holders(spark, tables_dir, as_of))
 
 
 TENURE_SUMMARY_SQL = f"""
@@ -73,7 +81,8 @@ WHERE TIPO = 'TITULAR' GROUP BY TEMPO_DE_CASA
 
 def price_by_payment_method(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly revenue of listed holders per payment method."""
-    return reports.price_by_payment_method(_contacts(spark, tables_dir, as_of))
+    t = load_tables(spark, tables_dir, ["holders", "payment_methods", "plans"])
+    return reports.price_by_payment_method(plan.priced_holders(t, DEFAULT_RULES, as_of))
 
 
 PRICE_BY_PAYMENT_METHOD_SQL = f"""
@@ -87,7 +96,7 @@ FROM ({CONTACT_LIST_SQL}) WHERE TIPO = 'TITULAR' GROUP BY FORMA_PAGAMENTO
 
 def household_tenure_cohorts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listed holders per plan-start year and tenure label."""
-    return reports.household_tenure_cohorts(_contacts(spark, tables_dir, as_of))
+    return reports.household_tenure_cohorts(_holders(spark, tables_dir, as_of))
 
 
 HOUSEHOLD_TENURE_COHORTS_SQL = f"""
@@ -98,7 +107,7 @@ FROM ({CONTACT_LIST_SQL}) WHERE TIPO = 'TITULAR' GROUP BY 1, 2
 
 def shared_phones(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleaned phones on two or more listed rows."""
-    return reports.shared_phones(_contacts(spark, tables_dir, as_of))
+    return reports.shared_phones(_members(spark, tables_dir, as_of))
 
 
 SHARED_PHONES_SQL = f"""
@@ -264,10 +273,7 @@ FROM dependents d JOIN g
 
 def phone_linked_households(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Listed households grouped through chains of shared cleaned phones."""
-    t = load_tables(spark, tables_dir, ["holders", "dependents", "addresses", "statuses",
-                                        "payment_methods", "plans"])
-    members = plan.normalize_contacts(plan.member_roster(t, DEFAULT_RULES, as_of), as_of)
-    listed = members.filter(plan.listed_phone(DEFAULT_RULES)).select("CLIENTE_ID", "TELEFONE_LIMPO")
+    listed = _members(spark, tables_dir, as_of).select("CLIENTE_ID", "TELEFONE_LIMPO")
     return linked_groups(listed, "CLIENTE_ID", "TELEFONE_LIMPO")
 
 
@@ -295,24 +301,27 @@ FROM groups g
 
 def usage_recency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per listed household, the day of its last qualifying conversation and the days since it."""
-    t = load_tables(spark, tables_dir)
-    contacts = plan.contact_list(t, DEFAULT_RULES, as_of)
+    t = load_tables(spark, tables_dir, ["holders", "dependents", "interactions", "subjects"])
     qualifying = plan.qualifying_interactions(t.interactions, t.subjects, DEFAULT_RULES)
-    return reports.usage_recency(contacts, qualifying, as_of)
+    return reports.usage_recency(plan.listed_members(t, DEFAULT_RULES, as_of), qualifying, as_of)
 
 
 USAGE_RECENCY_SQL = f"""
-WITH last AS (
-    SELECT i.holder_id, max(i.opened_at) AS last_opened
+WITH used AS (
+    SELECT i.holder_id, max(i.opened_at) FILTER (WHERE i.opened_at < TIMESTAMP '2025-03-01 00:00:00') AS last_opened
     FROM interactions i JOIN subjects s ON i.subject_id = s.id
     WHERE i.subject_id IN (1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16, 17, 18, 19, 20, 21, 24, 27,
                            28, 29, 30, 33, 34, 36, 39, 41, 42, 43, 44, 45, 46, 47, 55, 61, 62, 64,
                            65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97)
-      AND i.opened_at < TIMESTAMP '2025-03-01 00:00:00'
     GROUP BY i.holder_id
+),
+owners AS (SELECT id AS dependent_id, holder_id AS owner_id FROM dependents),
+listed AS (
+    SELECT CASE WHEN c.TIPO = 'TITULAR' THEN c.ID ELSE o.owner_id END AS CLIENTE_ID, c.USO
+    FROM ({CONTACT_LIST_SQL}) c LEFT JOIN owners o ON c.TIPO = 'DEPENDENTE' AND o.dependent_id = c.ID
 )
-SELECT c.ID, c.NOME, c.TELEFONE, c.USO, CAST(l.last_opened AS DATE) AS last_conversation,
-       CAST(datediff('day', CAST(l.last_opened AS DATE), DATE '2025-02-28') AS INTEGER) AS days_since
-FROM ({CONTACT_LIST_SQL}) c LEFT JOIN last l ON c.ID = l.holder_id
-WHERE c.TIPO = 'TITULAR'
+SELECT l.CLIENTE_ID, count(*) AS members, min(l.USO) AS USO, CAST(min(u.last_opened) AS DATE) AS last_conversation,
+       CAST(datediff('day', CAST(min(u.last_opened) AS DATE), DATE '2025-02-28') AS INTEGER) AS days_since
+FROM listed l LEFT JOIN used u ON l.CLIENTE_ID = u.holder_id
+GROUP BY l.CLIENTE_ID
 """

@@ -281,13 +281,51 @@ def contact_list(tables: Tables, rules: ContactRules = DEFAULT_RULES,
     return members.filter(listed_phone(rules)).select(*contact_columns(rules))
 
 
+def roster_persons(tables: Tables, rules: ContactRules = DEFAULT_RULES,
+                   as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Every roster member's own fields with the cleaned phone, without the household's.
+
+    For reports that need no address, price or usage: it reads only holders
+    and dependents.
+    """
+    people = persons(tables, rules, as_of).withColumn("TELEFONE_LIMPO", clean_phone("TELEFONE_RAW"))
+    eligible = tables.holders.filter(is_eligible(rules)).select(F.col("id").alias("CLIENTE_ID"))
+    return people.join(eligible, on="CLIENTE_ID")
+
+
+def listed_members(tables: Tables, rules: ContactRules = DEFAULT_RULES,
+                   as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Roster members with a usable phone: their own fields, age band and published phone."""
+    return roster_persons(tables, rules, as_of).filter(listed_phone(rules)).withColumns({
+        "FAIXA_ETARIA": age_band("IDADE", rules.age_bands, rules.invalid_age_label),
+        "TELEFONE": F.col("TELEFONE_LIMPO")})
+
+
+def listed_holders(tables: Tables, rules: ContactRules = DEFAULT_RULES,
+                   as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Listed holders with plan start and tenure label, from one read of holders."""
+    own = tables.holders.filter(is_eligible(rules)).withColumn("TELEFONE_LIMPO", clean_phone("phone"))
+    return own.filter(listed_phone(rules)).withColumns({
+        "TIPO": F.lit(HOLDER_TYPE), "DATA_INICIO_PLANO": F.col("plan_start"),
+        "TEMPO_DE_CASA": tenure_label(tenure_days("plan_start", as_of))})
+
+
+def priced_holders(tables: Tables, rules: ContactRules = DEFAULT_RULES,
+                   as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Listed holders with payment method and effective price."""
+    out = left_lookup(listed_holders(tables, rules, as_of), tables.payment_methods, "payment_method_id", {"name": "FORMA_PAGAMENTO"})
+    out = left_lookup(out, tables.plans, "plan_id", {"fee_booklet": "MENSALIDADE_CARNE", "fee_card": "MENSALIDADE_CARTAO_CREDITO"})
+    return out.withColumn("DESCONTO_VALOR", effective_price(
+        "payment_method_id", "discounted_booklet", "MENSALIDADE_CARNE", "discounted_card", "MENSALIDADE_CARTAO_CREDITO",
+        rules.booklet_method, rules.card_method))
+
+
 def rejected_phones(tables: Tables, rules: ContactRules = DEFAULT_RULES,
                     as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Roster members left out of the list because their cleaned phone is unusable.
 
     Together with contact_list it covers every roster member exactly once.
     """
-    roster = normalize_contacts(member_roster(tables, rules, as_of), as_of)
-    return (roster.filter(~listed_phone(rules))
+    return (roster_persons(tables, rules, as_of).filter(~listed_phone(rules))
             .select("TIPO", "ID", "CLIENTE_ID", "TELEFONE_RAW", "TELEFONE_LIMPO"))
 

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from contactflow.sources.storage import checkpoint_root
 
-MAX_ROUNDS = 64
+# Tasks that share the rows of one key in a join with its aggregate.
+SPREAD = 8
+
+
+def join_spread(rows: DataFrame, found: DataFrame, key: str, by: str) -> DataFrame:
+    """Join rows to the one row that found has per key, a frequent key's rows spread over SPREAD tasks by column `by`."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    copies = found.withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(SPREAD)])))
+    return salted.join(copies, on=[key, "salt"]).drop("salt")
 
 
 def phone_star_edges(links: DataFrame, node: str, shared: str) -> DataFrame:
@@ -29,14 +37,14 @@ def phone_star_edges(links: DataFrame, node: str, shared: str) -> DataFrame:
     pairs = links.select(F.col(node).alias("n"), F.col(shared).alias("s")).filter(
         F.col("n").isNotNull() & F.col("s").isNotNull()).distinct()
     smallest = pairs.groupBy("s").agg(F.min("n").alias("m"))
-    edges = pairs.join(smallest, on="s").select(F.col("n").alias("src"), F.col("m").alias("dst"))
+    edges = join_spread(pairs, smallest, "s", "n").select(F.col("n").alias("src"), F.col("m").alias("dst"))
     return edges.filter(F.col("src") != F.col("dst")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = (both.join(smallest, on="src").filter(F.col("dst") > F.col("src"))
+    out = (join_spread(both, smallest, "src", "dst").filter(F.col("dst") > F.col("src"))
            .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
@@ -44,7 +52,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    moved = oriented.join(smallest, on="u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    moved = join_spread(oriented, smallest, "u", "v").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     own = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     out = moved.unionByName(own)
     return out.filter(F.col("src") != F.col("dst")).distinct()
@@ -64,17 +72,13 @@ def is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("src").count().filter(F.col("count") > 1).isEmpty()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for every node on an edge; label = smallest node of its component."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = edges.checkpoint()
-    rounds = 0
     while not is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     pointed = current.select("src", F.col("dst").alias("label"))
     roots = current.select(F.col("dst").alias("src")).distinct().withColumn("label", F.col("src"))
     return pointed.unionByName(roots).select(F.col("src").alias("node"), "label")
@@ -90,5 +94,5 @@ def linked_groups(links: DataFrame, node: str, shared: str) -> DataFrame:
     grouped = nodes.join(labels, on="node", how="left").select(
         "node", F.coalesce("label", "node").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(sizes, on="group_id").select(
+    return join_spread(grouped, sizes, "group_id", "node").select(
         F.col("node").alias(node), "group_id", "group_size")

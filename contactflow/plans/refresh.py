@@ -24,12 +24,14 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def result_summary(df: DataFrame) -> DataFrame:
-    """One row: row_count of the frame and its column names in order.
+def result_summary(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row: row_count of the frame and its column names in order, or the given ones.
+
+    For a count alone, a frame with the same rows and fewer columns will do.
 
     The count is a distributed aggregate; the names are constants of the plan.
     """
-    names = F.array(*[F.lit(c) for c in df.columns])
+    names = F.array(*[F.lit(c) for c in columns or df.columns])
     return df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
         "row_count", names.alias("column_names"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactflow.functions import tenure_days
+from contactflow.functions import tenure_days, usage_flag
 from contactflow.functions._cols import DateLike, as_of_date
 from contactflow.operators import count_by_key, in_list, inner_lookup, left_lookup
 from contactflow.plans.contacts import is_eligible, with_usage
@@ -166,21 +166,20 @@ def household_tenure_cohorts(contacts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("holders")))
 
 
-def usage_recency(contacts: DataFrame, qualifying: DataFrame, as_of: DateLike = None) -> DataFrame:
-    """Last qualifying conversation of each listed household and the days since it at as_of.
+def usage_recency(members: DataFrame, qualifying: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """Per household with a listed member: how many are listed, its usage flag, last conversation and days since.
 
-    Only conversations opened on or before as_of count; a household with none
-    (or only conversations without an opening time) gets NULL for both. The
-    latest opening per holder is a map-side partial max, so a household with
-    a third of all conversations still moves one row per partition.
+    members has one row per listed member. Only conversations opened on or
+    before as_of can be the last one; a household with none gets NULL for both.
+    The flag counts conversations of any time, as in the list. One aggregate
+    serves both, so conversations are read once and a busy household moves one
+    row per partition.
     """
     today = as_of_date(as_of)
     before_end = F.col("opened_at") < F.date_add(today, 1).cast("timestamp_ntz")
-    last = (qualifying.filter(before_end)
-            .groupBy("holder_id").agg(F.max("opened_at").alias("last_opened")))
-    holders = contacts.filter(F.col("TIPO") == HOLDER_TYPE).select("ID", "NOME", "TELEFONE", "USO")
-    dated = left_lookup(holders, last, "ID", {"last_opened": "last_opened"}, key="holder_id")
-    last_day = F.to_date("last_opened")
-    return dated.select("ID", "NOME", "TELEFONE", "USO",
-                        last_day.alias("last_conversation"),
-                        F.datediff(today, last_day).alias("days_since"))
+    used = qualifying.groupBy(F.col("holder_id").alias("CLIENTE_ID")).agg(
+        F.count(F.lit(1)).alias("QTD"), F.to_date(F.max(F.when(before_end, F.col("opened_at")))).alias("last_conversation"))
+    listed = members.groupBy("CLIENTE_ID").agg(F.count(F.lit(1)).alias("members"))
+    return listed.join(used, on="CLIENTE_ID", how="left").select(
+        "CLIENTE_ID", "members", usage_flag("QTD").alias("USO"), "last_conversation",
+        F.datediff(today, "last_conversation").alias("days_since"))

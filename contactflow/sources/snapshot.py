@@ -1,21 +1,16 @@
-"""Published snapshots: a folder whose current content is replaced as a whole.
+"""Published snapshots: a folder whose rows are replaced as a whole.
 
-Layout of a target folder::
+A target holds its rows as a text table in one partition folder::
 
-    target/
-      snapshot-<run token>/     one published run (text table + _SUCCESS)
-      _staging-<run token>/     a run being written; never read
+    target/snapshot=current/   the rows of the last successful publish
 
-A run writes its rows into a fresh staging folder while Spark counts them.
-Only when the write has committed and the count is above zero is the staging
-folder renamed to a snapshot folder; readers take the newest committed
-snapshot. So a failed run, or one with no rows, leaves the previous snapshot
-readable and complete, and a smaller run never leaves rows of a larger one
-behind. Nothing of an earlier run is deleted by a later one.
-
-Renames are atomic on HDFS and local disks. On object stores, where renames
-are copies, keep the same layout but let readers resolve the newest snapshot
-that holds its _SUCCESS marker (as read_snapshot does).
+Publishing is Spark's dynamic partition overwrite. The rows are written to a
+staging folder first and take the partition's place only when the whole job has
+committed. So after a success the target holds exactly the new rows, a failed
+job leaves the earlier ones as they were, and a job without rows writes no
+partition and thus replaces nothing. On object stores the last step copies
+files; publish through a table format there if readers must never meet a
+half-replaced folder.
 """
 
 from __future__ import annotations
@@ -31,9 +26,8 @@ from contactflow.sources.text_table import read_text_table, write_text_table
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_PREFIX = "snapshot-"
-STAGING_PREFIX = "_staging-"
-COMMIT_MARKER = "_SUCCESS"
+PARTITION = "snapshot"
+CURRENT = "current"
 
 
 @dataclass(frozen=True)
@@ -47,44 +41,39 @@ class PublishResult:
 
 
 def current_snapshot(spark: SparkSession, target: str) -> str | None:
-    """Path of the newest committed snapshot in a target folder, if any."""
-    names = [n for n in storage.list_names(spark, target) if n.startswith(SNAPSHOT_PREFIX)]
-    for name in sorted(names, reverse=True):
-        path = f"{target.rstrip('/')}/{name}"
-        if storage.exists(spark, f"{path}/{COMMIT_MARKER}"):
-            return path
-    return None
+    """Path of the published rows in a target folder, if any."""
+    path = f"{target.rstrip('/')}/{PARTITION}={CURRENT}"
+    return path if storage.exists(spark, path) else None
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The current snapshot of a target folder as an all-string frame."""
+    """The published rows of a target folder as an all-string frame."""
     path = current_snapshot(spark, target)
     if path is None:
         raise FileNotFoundError(f"no published snapshot in {target}")
     return read_text_table(spark, path)
 
 
+def measured_rows(observation: Observation) -> int:
+    """The row count that Spark observed while writing; a missing one is an error, never zero."""
+    rows = observation.get.get("rows")
+    if rows is None:
+        raise RuntimeError("the rows written were not counted")
+    return int(rows)
+
+
 def publish_snapshot(df: DataFrame, target: str) -> PublishResult:
-    """Replace the published snapshot in target with the rows of df.
+    """Replace the published rows in target with the rows of df.
 
     One pass: the rows are counted by an observation while they are written.
-    Zero rows leave the target untouched and still succeed.
+    Zero rows leave the target's rows as they are and still succeed.
     """
     spark = df.sparkSession
-    token = storage.run_token()
-    root = target.rstrip("/")
-    staging = f"{root}/{STAGING_PREFIX}{token}"
-    columns = tuple(df.columns)
-    observation = Observation(f"publish-{token}")
+    observation = Observation(f"publish-{storage.run_token()}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    write_text_table(counted, staging)
-    rows = int(observation.get.get("rows", 0) or 0)
-    log.info("result has %d rows; columns: %s", rows, ", ".join(columns))
+    write_text_table(counted.withColumn(PARTITION, F.lit(CURRENT)), target, "overwrite", partition=PARTITION)
+    rows = measured_rows(observation)
+    log.info("result has %d rows; columns: %s", rows, ", ".join(df.columns))
     if rows == 0:
-        storage.remove_own_folder(spark, staging)
         log.warning("no rows: the published snapshot is left as it is")
-        return PublishResult(0, columns, False, current_snapshot(spark, root))
-    final = f"{root}/{SNAPSHOT_PREFIX}{token}"
-    storage.rename(spark, staging, final)
-    log.info("published %d rows", rows)
-    return PublishResult(rows, columns, True, final)
+    return PublishResult(rows, tuple(df.columns), rows > 0, current_snapshot(spark, target))

@@ -4,6 +4,7 @@ Layout of a store folder::
 
     store/
       version=<n>-<run token>/
+        new/         batch_key, CLIENTE_ID, QTD  (what this version added)
         counts/      CLIENTE_ID, QTD         (Parquet)
         batches/     batch_key               (the batches already applied)
         _COMMITTED   written last; versions without it are ignored
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactflow.plans.contacts import usage_by_holder
+from contactflow.operators import in_list
 from contactflow.rules import DEFAULT_RULES, ContactRules
 from contactflow.sources import storage
 
@@ -80,21 +81,30 @@ def merge_usage_batches(interactions: DataFrame, subjects: DataFrame, store: str
                         batch_key: str, rules: ContactRules = DEFAULT_RULES) -> int:
     """Merge every batch in interactions (told apart by batch_key) not yet applied.
 
-    Merging several batches at once equals merging them one by one in key
-    order, since counts add. Returns the number of batches applied.
+    The new rows are read once and counted per batch and holder; these counts
+    are stored with the version, and their sums are added to the table. That
+    equals merging the batches one by one in key order, since counts add.
+    Returns the number of batches applied.
     """
     spark = interactions.sparkSession
     key_type = interactions.schema[batch_key].dataType
     number, _ = current_version(spark, store)
     done = applied_batches(spark, store, key_type)
-    keyed = interactions.withColumnRenamed(batch_key, "batch_key")
-    fresh = keyed.join(done, on="batch_key", how="left_anti")
-    new_keys = fresh.select("batch_key").distinct()
+    fresh = interactions.withColumnRenamed(batch_key, "batch_key").join(done, on="batch_key", how="left_anti")
+    known = subjects.select(F.col("id").alias("subject_id"), F.lit(True).alias("known"))
+    qualifies = F.when(in_list("subject_id", rules.usage_subjects) & F.col("known"), 1)
+    target = f"{store.rstrip('/')}/{VERSION_PREFIX}{number + 1:09d}-{storage.run_token()}"
+    counted = (fresh.join(known, on="subject_id", how="left")
+               .groupBy("batch_key", F.col("holder_id").alias("CLIENTE_ID")).agg(F.count(qualifies).alias("QTD")))
+    counted.write.parquet(f"{target}/new")
+    new = spark.read.schema(counted.schema).parquet(f"{target}/new")
+    new_keys = new.select("batch_key").distinct()
     n_new = new_keys.count()
     if n_new == 0:
+        storage.remove_own_folder(spark, target)
         log.info("no new batches to merge")
         return 0
-    delta = usage_by_holder(fresh.drop("batch_key"), subjects, rules)
+    delta = new.filter("QTD > 0").groupBy("CLIENTE_ID").agg(F.sum("QTD").alias("QTD"))
     old = read_usage_store(spark, store)
     joined = old.alias("o").join(
         delta.alias("d"), F.col("o.CLIENTE_ID").eqNullSafe(F.col("d.CLIENTE_ID")), "full")
@@ -102,7 +112,6 @@ def merge_usage_batches(interactions: DataFrame, subjects: DataFrame, store: str
         F.coalesce(F.col("o.CLIENTE_ID"), F.col("d.CLIENTE_ID")).alias("CLIENTE_ID"),
         (F.coalesce(F.col("o.QTD"), F.lit(0)) + F.coalesce(F.col("d.QTD"), F.lit(0)))
         .cast("long").alias("QTD"))
-    target = f"{store.rstrip('/')}/{VERSION_PREFIX}{number + 1:09d}-{storage.run_token()}"
     merged.write.parquet(f"{target}/counts")
     done.unionByName(new_keys).write.parquet(f"{target}/batches")
     storage.write_marker(spark, f"{target}/{COMMIT_MARKER}")

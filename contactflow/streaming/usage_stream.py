@@ -15,9 +15,10 @@ table::
 
     table/batch_id=<n>/attempt=<run token>/   Parquet + _SUCCESS
 
-A replayed batch finds its committed folder and writes nothing; an attempt
-that died mid-write has no _SUCCESS and is ignored. Readers take, per
-holder id, the count of the latest batch that changed it.
+A replayed batch runs again, so that Spark commits its state, and writes
+another attempt with the same counts; readers take one committed attempt per
+batch. One that died mid-write has no _SUCCESS and is ignored. Readers take,
+per holder id, the count of the latest batch that changed it.
 
 Compaction folds everything up to the latest batch into one base folder
 (``table/base=<n>/attempt=<token>/``); readers then read that base and only
@@ -43,7 +44,7 @@ COMMIT_MARKER = "_SUCCESS"
 
 
 def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
-    for name in storage.list_names(spark, batch_folder):
+    for name in reversed(storage.list_names(spark, batch_folder)):
         path = f"{batch_folder}/{name}"
         if name.startswith(ATTEMPT_PREFIX) and storage.exists(spark, f"{path}/{COMMIT_MARKER}"):
             return path
@@ -51,11 +52,8 @@ def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
 
 
 def write_changed_counts(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Store one micro-batch's changed counts; a replayed batch is written once."""
-    spark = batch.sparkSession
+    """Store one micro-batch's changed counts as a new attempt."""
     folder = f"{table.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
-    if _committed_attempt(spark, folder) is not None:
-        return
     batch.select("CLIENTE_ID", "QTD").write.parquet(f"{folder}/{ATTEMPT_PREFIX}{storage.run_token()}")
 
 
@@ -82,10 +80,11 @@ def start_usage_stream(spark: SparkSession, source: str, subjects: DataFrame, ta
     return writer.start()
 
 
-def _committed(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, str]]:
+def _committed(spark: SparkSession, table: str, prefix: str, since: int = -1) -> list[tuple[int, str]]:
+    """Committed folders numbered above since; the others are not looked into."""
     out = []
     for name in storage.list_names(spark, table):
-        if name.startswith(prefix):
+        if name.startswith(prefix) and int(name[len(prefix):]) > since:
             attempt = _committed_attempt(spark, f"{table.rstrip('/')}/{name}")
             if attempt is not None:
                 out.append((int(name[len(prefix):]), attempt))
@@ -106,7 +105,7 @@ def read_usage_table(spark: SparkSession, table: str) -> DataFrame:
     """
     bases = _committed(spark, table, BASE_PREFIX)
     since = bases[-1][0] if bases else -1
-    parts = bases[-1:] + [b for b in _committed(spark, table, BATCH_PREFIX) if b[0] > since]
+    parts = bases[-1:] + _committed(spark, table, BATCH_PREFIX, since)
     if not parts:
         return spark.createDataFrame([], "CLIENTE_ID bigint, QTD bigint")
     latest = _read_counts(spark, parts).groupBy("CLIENTE_ID").agg(
@@ -120,13 +119,13 @@ def compact_usage_table(spark: SparkSession, table: str) -> int | None:
     Safe while the stream runs: batches written later have higher ids and are
     read on top of the base. Nothing is deleted.
     """
-    batches = _committed(spark, table, BATCH_PREFIX)
     bases = _committed(spark, table, BASE_PREFIX)
-    if not batches or (bases and bases[-1][0] >= batches[-1][0]):
-        return bases[-1][0] if bases else None
-    through = batches[-1][0]
     since = bases[-1][0] if bases else -1
-    parts = bases[-1:] + [b for b in batches if since < b[0] <= through]
+    batches = _committed(spark, table, BATCH_PREFIX, since)
+    if not batches:
+        return since if bases else None
+    through = batches[-1][0]
+    parts = bases[-1:] + batches
     current = _read_counts(spark, parts).groupBy("CLIENTE_ID").agg(
         F.max_by("QTD", "batch_id").alias("QTD"))
     target = f"{table.rstrip('/')}/{BASE_PREFIX}{through:012d}/{ATTEMPT_PREFIX}{storage.run_token()}"

@@ -10,14 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from contactflow.schemas import INPUT_TABLES
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from support import data_root
 
 
 @pytest.fixture(scope="session")

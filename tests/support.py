@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import decimal
 import math
+import os
 from collections import Counter
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def norm(value):
     """A comparable form of one value: floats rounded, decimals as floats, NaN as None."""
     if value is None:

@@ -86,6 +86,29 @@ def test_stream_recovers_from_a_batch_that_dies_mid_write(spark, scratch, monkey
     assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == _exact(t)
 
 
+def test_stream_restarts_after_a_crash_between_write_and_commit(spark, scratch, monkeypatch):
+    import pytest
+
+    from contactflow.streaming import usage_stream
+
+    t = make_tables(spark, interactions=_rows())
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    t.interactions.repartition(4).write.parquet(os.path.join(landing, "w1"))
+    real = usage_stream.write_changed_counts
+
+    def dies_after_second_batch(batch, batch_id, target):
+        real(batch, batch_id, target)
+        if batch_id == 1:
+            raise RuntimeError("made-up crash for the test")
+
+    monkeypatch.setattr(usage_stream, "write_changed_counts", dies_after_second_batch)
+    with pytest.raises(Exception):
+        start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.setattr(usage_stream, "write_changed_counts", real)
+    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == _exact(t)
+
+
 def test_merge_that_dies_before_commit_is_ignored(spark, scratch, monkeypatch):
     import pytest
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from contactflow.schemas import HOLDERS
 from contactflow.sources import storage
 from contactflow.sources.jdbc import read_jdbc, write_jdbc
-from contactflow.sources.snapshot import current_snapshot, publish_snapshot, read_snapshot
+from contactflow.sources.snapshot import current_snapshot, measured_rows, publish_snapshot, read_snapshot
 from contactflow.sources.stored_query import load_query_text, run_stored_query
 from contactflow.sources.tables import MissingInputError, apply_schema, load_tables, read_table
 from contactflow.sources.text_table import read_text_table, write_text_table
@@ -51,7 +51,23 @@ def test_snapshot_replace_and_skip_empty(spark, scratch):
     empty = publish_snapshot(big.filter(F.lit(False)), target)
     assert not empty.published and empty.rows_written == 0
     assert sorted(read_snapshot(spark, target).collect()) == [("A", "1")]
-    assert not any(n.startswith("_staging-") for n in os.listdir(target))
+    everything = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(target)
+    assert [tuple(r) for r in everything.collect()] == [("A", "1")]
+
+
+def test_a_publish_without_a_row_count_is_an_error():
+    class Uncounted:
+        get: dict = {}
+
+    with pytest.raises(RuntimeError, match="not counted"):
+        measured_rows(Uncounted())
+
+
+def test_prepare_query_goes_before_bounds_and_read(spark, monkeypatch):
+    from contactflow.sources import jdbc
+
+    assert jdbc._options({"user": "u"}, "WITH a AS (SELECT 1 AS x)") == {"user": "u", "prepareQuery": "WITH a AS (SELECT 1 AS x)"}
+    assert jdbc._options(None, None) == {}
 
 
 def test_failed_publish_keeps_previous_snapshot(spark, scratch):

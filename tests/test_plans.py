@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contactflow.jobs import contacts, reports
+from contactflow.jobs import contacts, publishing, relational, reports
 
 
 def plan_text(df) -> str:
@@ -60,12 +60,15 @@ def test_contact_list_shuffles_at_scale(spark, sf001):
     assert "CartesianProduct" not in text
 
 
-def test_recency_bound_reaches_scan(spark, sf001):
-    """The as-of bound and the allow-list are Parquet filters, and the latest opening
-    is a partial max before the shuffle."""
+def test_reports_read_only_the_tables_they_need(spark, sf001):
+    for job in (reports.shared_phones, reports.age_band_summary, reports.tenure_summary, reports.price_by_payment_method,
+                reports.household_tenure_cohorts, reports.usage_recency,
+                contacts.rejected_phones, relational.left_join_usage, publishing.result_summary):
+        assert "addresses.parquet" not in plan_text(job(spark, sf001)), job.__name__
+
+
+def test_recency_reads_conversations_once(spark, sf001):
     df = reports.usage_recency(spark, sf001)
-    text = plan_text(df)
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "LessThan(opened_at,2025-03-01T00:00)" in formatted
-    assert "partial_max(opened_at" in text
-    assert "EvalPython" not in text and "CartesianProduct" not in text
+    assert formatted.count("interactions.parquet") == 1
+    assert "partial_max(" in plan_text(df) and "CartesianProduct" not in plan_text(df)

@@ -11,9 +11,9 @@ AS_OF = dt.date(2025, 2, 28)
 
 
 def recency(tables):
-    listed = contacts.contact_list(tables, as_of=AS_OF)
+    listed = contacts.listed_members(tables, as_of=AS_OF)
     qualifying = contacts.qualifying_interactions(tables.interactions, tables.subjects)
-    return {r.ID: r for r in reports.usage_recency(listed, qualifying, AS_OF).collect()}
+    return {r.CLIENTE_ID: r for r in reports.usage_recency(listed, qualifying, AS_OF).collect()}
 
 
 def test_last_conversation_and_days_since(spark):
@@ -43,7 +43,15 @@ def test_last_conversation_and_days_since(spark):
     assert (got[5].last_conversation, got[5].days_since) == (dt.date(2025, 1, 29), 30)
 
 
-def test_one_row_per_listed_holder_row(spark):
+def test_household_listed_only_through_a_dependent(spark):
+    t = make_tables(spark, holders=[holder(1, phone=" - "), holder(2, phone=" - ")], dependents=[dependent(10, 1)],
+                    interactions=[interaction(1, 1, 1, dt.datetime(2025, 2, 1, 9, 0))])
+    got = recency(t)
+    assert set(got) == {1}
+    assert (got[1].members, got[1].USO, got[1].days_since) == (1, "USOU", 27)
+
+
+def test_one_row_per_household(spark):
     t = make_tables(spark, holders=[holder(1), holder(2)],
                     interactions=[interaction(i, 1, 1, dt.datetime(2024, 1, 1) + dt.timedelta(days=i))
                                   for i in range(50)])

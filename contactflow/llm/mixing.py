@@ -10,7 +10,9 @@ step is one aggregation over a table of distinct sizes, not over documents.
 Rates become whole copies along each source's documents in order of size:
 a document gets as many copies as whole numbers are passed when its rate is
 added to the sum so far. The sum starts at the fraction, of a few tried, that
-brings the source's words nearest to its target. Reruns give the same copies.
+brings the source's words nearest to its target. Documents that are large
+against their source's target are rounded first; the others then balance what
+is left. Reruns give the same copies.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ MOST_COPIES = 2
 SLICES = 256
 UNIT = 1 << 20
 STARTS = 32
+LARGE = 50
 CLOSE = 1e-7
 
 
@@ -78,33 +81,34 @@ def balanced_rates(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES
     its target, or until they no longer bring it nearer (a length out of reach).
     """
     classes = saved(sized.groupBy("mix_key", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
-    full = F.col("target") >= most * F.col("source_size")
+    full = (F.col("target") >= most * F.col("source_size")) | (F.col("target") <= 0)
     at = saved(targets.select(
         "*", F.greatest(F.col("source_size") / F.col("docs"), F.lit(1e-9)).alias("mean"),
-        F.when(full, math.log(most)).otherwise(0.0).alias("a"), F.lit(0.0).alias("b"), full.alias("full")), "mix-rates")
-    nearest = None
+        F.when(F.col("target") <= 0, -50.0).when(full, math.log(most)).otherwise(0.0).alias("a"), F.lit(0.0).alias("b"), full.alias("full")), "mix-rates")
+    nearest, stalled = math.inf, 0
     while True:
         r, x = F.col("n") * _rate(most), F.col("size") / F.col("mean")
-        free = F.when(_rate(most) < most, r).otherwise(0.0)
         sums = at.filter("NOT full").join(classes, "mix_key").groupBy("mix_key").agg(
-            F.sum(r).alias("r0"), F.sum(r * x).alias("r1"), F.sum(free).alias("h00"),
-            F.sum(free * x).alias("h01"), F.sum(free * x * x).alias("h11"))
+            F.sum(r).alias("r0"), F.sum(r * x).alias("r1"), F.sum(r * x * x).alias("h11"))
         stepped = (at.join(sums, "mix_key", "left")
                    .withColumn("g1", F.col("target") / F.col("mean") - F.col("r1"))
                    .withColumn("g0", F.col("target") / F.col("mean") / length - F.col("r0"))
-                   .withColumn("det", F.col("h00") * F.col("h11") - F.col("h01") * F.col("h01")))
-        plane = F.col("det") > 1e-9 * F.col("h00") * F.col("h11")
-        da = F.when(plane, (F.col("h11") * F.col("g0") - F.col("h01") * F.col("g1")) / F.col("det")).when(
-            F.col("h01") > 0, F.col("g1") / F.col("h01"))
-        db = F.when(plane, (F.col("h00") * F.col("g1") - F.col("h01") * F.col("g0")) / F.col("det"))
+                   .withColumn("det", F.col("r0") * F.col("h11") - F.col("r1") * F.col("r1")))
+        plane = F.col("det") > 1e-9 * F.col("r0") * F.col("h11")
+        da = F.when(plane, (F.col("h11") * F.col("g0") - F.col("r1") * F.col("g1")) / F.col("det")).when(
+            F.col("r1") > 0, F.col("g1") / F.col("r1"))
+        db = F.when(plane, (F.col("r0") * F.col("g1") - F.col("r1") * F.col("g0")) / F.col("det"))
         within = lambda step: F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step)), F.lit(0.0))
-        at = saved(stepped.select(*targets.columns, "mean", (F.col("a") + within(da)).alias("a"),
-                                  (F.col("b") + within(db)).alias("b"), "full",
+        a, b = F.col("a") + within(da), F.col("b") + within(db)
+        # Where all documents had reached the limit, no step would tell the sources apart: stay at its edge.
+        edge = F.when(F.col("full"), a).otherwise(F.least(a, F.lit(math.log(most)) + 5 * F.greatest(-b, F.lit(0.0))))
+        at = saved(stepped.select(*targets.columns, "mean", edge.alias("a"), b.alias("b"), "full",
                                   (F.abs("g1") * F.col("mean") / F.col("target")).alias("gap")), "mix-rates")
         gap = at.agg(F.max("gap")).first()[0] or 0.0
-        if gap < CLOSE or nearest is not None and gap >= nearest and gap < 1:
+        stalled = stalled + 1 if gap >= 0.99 * nearest else 0
+        if gap < CLOSE or stalled == 4:
             return at.drop("gap", "full")
-        nearest = gap
+        nearest = min(gap, nearest)
 
 
 def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -114,8 +118,33 @@ def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     A document of no words gets copies like any other; they add no words.
     """
     keyed = documents.withColumn("mix_key", _key(F.col("source")))
-    sized = keyed.select("mix_key", "size")
-    rates = balanced_rates(sized, source_targets(sized, weights, share, most), most, length)
+    wanted = saved(source_targets(keyed.select("mix_key", "size"), weights, share, most), "mix-targets")
+    marked = keyed.join(wanted.select("mix_key", "source_size", "target"), "mix_key")
+    large = F.col("size") * LARGE > F.col("target")
+    first = _large_copies(marked.filter(large), most)
+    taken = first.groupBy("mix_key").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    others = marked.filter(~large)
+    left = others.groupBy("mix_key").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("own"), F.first("target").alias("target"))
+    targets = saved(left.join(taken, "mix_key", "left").select(
+        "mix_key", "docs", F.col("own").alias("source_size"),
+        F.greatest(F.lit(0.0), F.least(F.col("own") * float(most), F.col("target") - F.coalesce("taken", F.lit(0)))).alias("target")), "mix-targets")
+    columns = [*documents.columns, "source_size", "target", "copies"]
+    return first.select(columns).unionByName(_balanced_copies(others, targets, most, length).select(columns))
+
+
+def _large_copies(documents: DataFrame, most: int) -> DataFrame:
+    """Copies for large documents, at the source's mean rate, the largest first. A source has at most a few dozen per copy taken."""
+    rate = F.least(F.lit(most * UNIT), F.round(F.col("target") / F.col("source_size") * UNIT)).cast("long")
+    order = Window.partitionBy("mix_key").orderBy(F.desc("size"), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passed = lambda total: F.floor((total + UNIT // 2) / UNIT)
+    return documents.withColumn("rate", rate).withColumn("upto", F.sum("rate").over(order)).withColumn(
+        "copies", (passed(F.col("upto")) - passed(F.col("upto") - F.col("rate"))).cast("int"))
+
+
+def _balanced_copies(documents: DataFrame, targets: DataFrame, most: int, length: float) -> DataFrame:
+    """Copies by balanced rates, for targets of these documents alone."""
+    keyed = documents.withColumnsRenamed({"source_size": "whole_size", "target": "whole_target"})
+    rates = balanced_rates(documents.select("mix_key", "size"), targets, most, length)
     cell = ["mix_key", "size_step", "slice"]
     rated = keyed.join(rates, "mix_key").withColumns({
         "rate": F.round(_rate(most) * UNIT).cast("long"),
@@ -137,7 +166,7 @@ def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     best = tried.select("mix_key", F.array_min(F.array(*[
         F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("gap"), F.lit(k).alias("start")) for k in starts]))["start"].alias("start"))
     return (summed.join(saved(best, "mix-starts"), "mix_key").withColumn("copies", copies(F.col("start")))
-            .select(*documents.columns, "source_size", "target", "copies"))
+            .drop("source_size", "target").withColumnsRenamed({"whole_size": "source_size", "whole_target": "target"}))
 
 
 def mixed(documents: DataFrame, **how) -> DataFrame:

@@ -171,7 +171,7 @@ def _balanced_copies(documents: DataFrame, targets: DataFrame, most: int, length
 
 def mixed(documents: DataFrame, **how) -> DataFrame:
     """The mix itself: the rows of documents, each as many times as it has copies."""
-    sized = documents.withColumn("mix_size", n_words(F.col("text")))
+    sized = saved(documents.withColumn("mix_size", n_words(F.col("text"))), "mix-documents")
     plan = with_copies(sized.select(F.struct(*documents.columns).alias("row"), "doc_id", "source", F.col("mix_size").alias("size")), **how)
     return plan.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

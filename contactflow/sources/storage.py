@@ -8,6 +8,8 @@ os module.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,14 +81,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is the SparkContext's checkpoint folder when one is set, else the
-    'spark.checkpoint.dir' setting. There is no fallback to a machine-local
-    folder: on a cluster it would not be shared by the executors.
+    'spark.checkpoint.dir' setting. Only a session in local mode, whose one
+    process is driver and executor, falls back to a new temporary folder; on a
+    cluster the executors would not share it, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return str(current).rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="contactflow-")
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(configured)

@@ -139,9 +139,9 @@ class BlockModel:
         return out[::-1] if found else []
 
     def text(self, page: str | None) -> str:
-        """The main text of a page, blocks joined by newlines; empty if there is none."""
+        """The main text of a page, blocks set apart by an empty line; empty if there is none."""
         found = blocks(page or "")
-        return "\n".join(b.text for b, keep in zip(found, self.labels(found), strict=True) if keep)
+        return "\n\n".join(b.text for b, keep in zip(found, self.labels(found), strict=True) if keep)
 
 
 def fit(pages: Iterable[tuple[str, set[str]]], epochs: int = 8, rate: float = 0.3, decay: float = 1e-4) -> BlockModel:

@@ -209,7 +209,7 @@ def test_main_text_on_unseen_layouts(page_model):
 
 def test_main_text_decodes_and_survives_odd_pages(page_model):
     page = "<body><nav><a href=/>Home</a></nav><article><h1>A &amp;  B</h1><p>One\n two &eacute;<br>three.</p><script>x('</p>')</script></article><footer>&copy; Us</footer>"
-    assert page_model.text(page) == "A & B\nOne two é three."
+    assert page_model.text(page) == "A & B\n\nOne two é three."
     assert [page_model.text(x) for x in (None, "", "<", "<!--", "<div class='")][:2] == ["", ""]
 
 

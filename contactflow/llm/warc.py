@@ -95,7 +95,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
 
     marked = pages.join(revisits(pages, min_bytes), "page_id", "left")
     (marked.mapInArrow(written, "record binary").select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", END.decode()).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("lineSep", END.decode()).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def parse(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

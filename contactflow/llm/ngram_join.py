@@ -56,10 +56,14 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
         total = 0
 
         def often() -> pa.RecordBatch:
-            shingle, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= 2
-            none = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, pa.array(n[often]), pa.array(shingle[often].astype(np.int64))], names=names)
+            met = np.concatenate(held)
+            held.clear()
+            met.sort()
+            again = np.zeros(len(met) + 1, bool)
+            again[1:-1] = met[1:] == met[:-1]
+            first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
+            none = pa.nulls(len(first), pa.int64())
+            return pa.RecordBatch.from_arrays([none, none, pa.array(last - first + 1), pa.array(met[first].astype(np.int64))], names=names)
 
         names = ["doc_id", "set_key", "n", "shingle"]
         for batch in chunks(batches):
@@ -71,7 +75,7 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
             total += len(held[-1])
             if total > STRETCH:
                 yield often()
-                held, total = [], 0
+                total = 0
         if held:
             yield often()
 

@@ -9,9 +9,10 @@ shows too little in common end there. For the rest, the whole sets are cut into
 fragments, partial overlaps counted fragment by fragment, and summed exactly.
 
 Equal sets are one set from the start. Shingles of large groups are frequent
-ones. Their lists are never paired off: each set meets the list's first set,
-and only sets that stay in different groups meet each other, as far as their
-distances to that first set allow a link at all.
+ones. Their lists are never paired off: each set meets the list's leader, the
+set with the smallest share of rarer shingles, which edited copies of one text
+tend to be nearest to. Only sets that stay in different groups meet each other,
+as far as their distances to the leader allow a link at all.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def prefixes(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], simi
 def partial_overlaps(posts: DataFrame, similarity: float) -> DataFrame:
     """(a, b, overlap, least, shingle): overlaps of sets per fragment of the order.
 
-    Frequent shingles come out unpaired, as (shingle, a, least).
+    Frequent shingles come out unpaired, as (shingle, a, least), with the set's size as overlap.
     """
     names = ["a", "b", "overlap", "least", "shingle"]
 
@@ -143,7 +144,7 @@ def partial_overlaps(posts: DataFrame, similarity: float) -> DataFrame:
             often = batch.column("is_frequent").to_numpy(zero_copy_only=False)
             rows = np.stack([batch.column(c).to_numpy() for c in ("shingle", "set_key", "n", "least")])
             none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(rows[1, often]), none, none, pa.array(rows[3, often]), pa.array(rows[0, often])], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[1, often]), none, *(pa.array(rows[k, often]) for k in (2, 3, 0))], names=names)
             rows = np.concatenate([rest, rows[:, ~often]], axis=1)
             last = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             rest, rows = rows[:, last:], rows[:, :last]
@@ -225,8 +226,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, words:
     partial = saved(partial_overlaps(posts, similarity), "partial-overlaps")
     rare = (partial.filter("b IS NOT NULL").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("least").alias("least"))
             .filter("overlap >= least").select("a", "b"))
-    lists = partial.filter("shingle IS NOT NULL").select("shingle", F.col("a").alias("set_key"), F.col("least").alias("rest")).distinct()
-    led = saved(lists.join(lists.groupBy("shingle").agg(F.min("set_key").alias("leader")), "shingle"), "frequent-lists")
+    lists = partial.filter("shingle IS NOT NULL").select(
+        "shingle", F.col("a").alias("set_key"), F.col("least").alias("rest"), (1 - F.col("least") / F.col("overlap")).alias("apart")).distinct()
+    most_common = lists.groupBy("shingle").agg(F.min(F.struct("apart", "set_key"))["set_key"].alias("leader"))
+    led = saved(lists.drop("apart").join(most_common, "shingle"), "frequent-lists")
     stars = led.filter("set_key != leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
     compared = saved(overlaps(saved(rare.union(stars).distinct(), "similar-pairs"), documents, sets, similarity, words), "overlaps")
     links = saved(_links(compared, sets, similarity), "links")
@@ -244,7 +247,7 @@ def _still_apart(led: DataFrame, compared: DataFrame, sets: DataFrame, labels: D
     """Pairs of a frequent shingle's list that are in different groups and may still be alike.
 
     The Jaccard distance obeys the triangle inequality. So two sets can only be
-    alike if their distances to the list's first set differ by no more than alike
+    alike if their distances to the list's leader differ by no more than alike
     sets do. And enough of both must be left where their first common shingle stands.
     """
     far = 1 - similarity

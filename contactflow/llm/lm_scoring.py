@@ -126,5 +126,6 @@ def closeness_to_good_text(spark, tables_dir: str) -> DataFrame:
     """Every document's cross-entropy difference; the target is the documents labelled as good."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").filter("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
-    marked = documents.join(good, "doc_id", "left").select("text", F.coalesce("is_good", F.lit(False)).alias("target"))
+    # Labels grow with the documents, so they are never broadcast.
+    marked = documents.join(good.hint("merge"), "doc_id", "left").select("text", F.coalesce("is_good", F.lit(False)).alias("target"))
     return loss_differences(documents, count_tables(marked))

@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -244,6 +245,23 @@ def test_loss_difference_prefers_the_target(spark):
     assert score[200] is None and len(score) == 200 + len(ODD)
 
 
+def test_ngram_counts_are_exact(spark):
+    rng = random.Random(8)
+    texts = ["".join(chr(rng.randrange(33, 127)) for _ in range(5_000)) for _ in range(30)] + ODD  # made-up noise with many distinct n-grams
+    docs = documents(spark, texts).select("text", (F.col("doc_id") % 3 == 0).alias("target"))
+    want = [Counter(), Counter()]
+    for i, text in enumerate(texts):
+        data = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+        for n in range(5):
+            grams = Counter((n << 32) + int.from_bytes(data[k : k + n], "little") for k in range(len(data) - n + 1 - (n == 0)))
+            want[0].update(grams)
+            if i % 3 == 0:
+                want[1].update(grams)
+    got = lm_scoring.count_tables(docs).toArrow().to_pydict()
+    assert dict(zip(got["ngram"], got["n"], strict=True)) == want[0]
+    assert {k: n for k, n in zip(got["ngram"], got["n_target"], strict=True) if n} == want[1]
+
+
 def test_pipeline_on_small_tables(spark):
     import corpus_pipeline
 

@@ -9,12 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """The leftmost non-overlapping matches as array<string>; empty for null."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
 
 
-def placed(text: Column, found: Column, pattern: str) -> Column:
+def placed(text: Column, found: Column, pattern: str | Column) -> Column:
     """array<struct<start int, end int, value string>> for the matches found with the same pattern.
 
     The pieces between the matches give their places. Texts without a match are not searched again.

@@ -7,6 +7,10 @@ never share one, and no surrogate is a value that occurs; clashes are found by
 grouping and the losers drawn again. Letters stay letters of their script and
 case, digits stay digits, card numbers pass their check digit, and given names
 keep gender and script. All work is done in Spark expressions.
+
+A person is a known given name with the capitalised words after it. Where the
+same text has only the first or last word of that name, it gets that word of
+the surrogate.
 """
 
 from __future__ import annotations
@@ -14,22 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.llm.given_names import NAMES
 from contactflow.llm.scratch import saved
 from contactflow.llm.spans import matches, placed, replaced
 
-# Given names by gender and script.
-NAMES = {
-    "female": ["Alice", "Anna", "Clara", "Emma", "Elena", "Julia", "Laura", "Maria", "Marie", "Sarah", "Sofia", "Susan"],
-    "male": ["Carlos", "David", "Hans", "James", "John", "Lucas", "Martin", "Michael", "Paul", "Peter", "Robert", "Thomas"],
-    "female_cyrillic": ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга"],
-    "male_cyrillic": ["Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
-}
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]++)*+"
+PARTICLE = r"(?:d[aeiou]s?|del|della|von|van|der|den|ter|la|le|el|al|bin|ibn)"
+# Capitalised words in a row, with particles and initials between them.
+TITLED = rf"(?<![\p{{L}}\p{{M}}]){WORD}(?:\x20(?:{PARTICLE}\x20){{0,2}}(?:\p{{Lu}}\.\x20)*{WORD})+"
+COUNTRY = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 KINDS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,5}[ .-][0-9]{4}(?![0-9])",
-    "name": r"(?<!\p{L})(?:" + "|".join(n for names in NAMES.values() for n in names) + r") \p{Lu}\p{Ll}{2,}",
+    "phone": r"(?<![0-9A-Za-z])(?:(?:\+|00(?=[1-9]))[0-9](?:[ .()-]{0,2}[0-9]){7,14}"
+             r"|(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,5}[ .-][0-9]{4})(?![0-9])",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 MAILS = ("example.com", "example.net", "example.org")
@@ -37,6 +40,37 @@ LETTERS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRST
            "[а-я]": "абвгдежзийклмнопрстуфхцчшщыэюя", "[А-Я]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"}
 
 
+def _given(word: Column) -> Column:
+    """The form in which a word would be in the table of given names."""
+    return F.initcap(F.substring_index(word, "-", 1))
+
+
+def people(text: Column) -> Column:
+    """The distinct full names in a text, by place."""
+    known = sorted({n for names in NAMES.values() for n in names})
+
+    def person(titled: Column) -> Column:
+        words = F.split(titled, " ")
+        first = F.array_position(F.transform(words, lambda w: _given(w).isin(known)), True).cast("int")
+        return F.when(first > 0, F.array_join(F.slice(words, F.greatest(first, F.lit(1)), F.size(words)), " "))
+
+    return F.array_distinct(F.filter(F.transform(matches(text, TITLED), person), lambda p: p.contains(" ")))
+
+
+def _pattern(names: Column) -> Column:
+    """ANY, and the names, whole or by their first or last word."""
+    ends = F.flatten(F.transform(names, lambda p: F.array(F.substring_index(p, " ", 1), F.substring_index(p, " ", -1))))
+    longest_first = F.reverse(F.array_sort(F.transform(F.array_union(names, ends), lambda p: F.struct(F.char_length(p).alias("n"), p.alias("p")))))
+    either = F.array_join(F.transform(longest_first["p"], lambda p: F.replace(p, F.lit("."), F.lit("[.]"))), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}])(?:"), either, F.lit(r")(?![\p{L}\p{M}])"))).otherwise(ANY)
+
+
+def _whole(value: Column, names: Column) -> Column:
+    """The full name that a value is, or is the first or last word of; other values stay."""
+    part = F.filter(names, lambda p: p.startswith(F.concat(value, F.lit(" "))) | p.endswith(F.concat(F.lit(" "), value)))
+    return F.when(F.array_contains(names, value), value).otherwise(F.coalesce(F.get(part, F.lit(0)), value))
+
+
 def _kind(value: Column) -> Column:
     kind = F.lit("name")
     for name in ("phone", "card", "ip", "email"):
@@ -78,13 +112,16 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                     F.element_at(F.array(*map(F.lit, MAILS)), _number(digest, 30) % len(MAILS) + 1))
     ip = F.concat_ws(".", *[(_number(digest, i) % 254 + 1).cast("string") for i in range(4)])
     card = _checked(F.concat(F.substring(value, 1, 1), F.substring(shaped, F.lit(2), F.char_length(shaped))))
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     phone = F.concat(country, F.substring(shaped, F.char_length(country) + 1, F.char_length(shaped)))
+    first = F.substring_index(value, " ", 1)
     given = F.lit(None).cast("string")
     for names in NAMES.values():
-        given = F.when(F.substring_index(value, " ", 1).isin(names),
+        given = F.when(_given(first).isin(names),
                        F.element_at(F.array(*map(F.lit, names)), _number(digest, 29) % len(names) + 1)).otherwise(given)
-    name = F.concat(given, F.lit(" "), F.substring_index(shaped, " ", -1))
+    given = F.when(F.upper(first) == first, F.upper(given)).otherwise(given)
+    rest = F.transform(F.split(value, " "), lambda w, i: F.when(w.rlike(r"^\p{Ll}"), w).otherwise(F.get(F.split(shaped, " "), i)))
+    name = F.concat_ws(" ", given, F.array_join(F.slice(rest, 2, F.size(rest)), " "))
     return F.when(kind == "email", mail).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)
 
 
@@ -109,11 +146,16 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """documents with personal data in text replaced, plus n_replaced. A null text stays null."""
     text_key = F.xxhash64("doc_id", "text")
-    found = documents.select(text_key.alias("text_key"), "text", matches(F.col("text"), ANY).alias("found")).filter(F.size("found") > 0)
-    spans = saved(found.select("text_key", F.explode(placed(F.col("text"), F.col("found"), ANY)).alias("span")).distinct()
-                  .select("text_key", "span.*", _kind(F.col("span.value")).alias("kind")), "personal-spans")
+    named = documents.select(text_key.alias("text_key"), "text", people(F.col("text")).alias("people")).withColumn("pattern", _pattern(F.col("people")))
+    found = named.withColumn("found", matches(F.col("text"), F.col("pattern"))).filter(F.size("found") > 0)
+    spans = saved(found.select("text_key", "people", F.explode(placed(F.col("text"), F.col("found"), F.col("pattern"))).alias("span")).distinct()
+                  .select("text_key", "span.start", "span.end", F.col("span.value").alias("part"), _kind(F.col("span.value")).alias("kind"),
+                          _whole(F.col("span.value"), F.col("people")).alias("value")), "personal-spans")
     by = surrogates(spans.select("kind", "value").distinct(), key)
-    cuts = spans.join(by, ["kind", "value"]).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "by"))).alias("cuts"))
+    word = F.when(F.col("part") == F.col("value"), F.col("by")).when(
+        F.col("value").startswith(F.concat("part", F.lit(" "))), F.substring_index("by", " ", 1)).otherwise(F.substring_index("by", " ", -1))
+    cuts = (spans.join(by, ["kind", "value"]).groupBy("text_key")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "end", word.alias("by")))).alias("cuts")))
     others = [c for c in documents.columns if c != "n_replaced"]
     rows = documents.select(F.struct(*others).alias("row"), text_key.alias("text_key"))
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(replaced(F.col("row.text"), F.col("cuts")))

@@ -174,6 +174,20 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len({r.by for r in made}) == len(made) == values.count()
 
 
+def test_people_and_phones_in_many_forms(spark):
+    # Made-up people and numbers.
+    texts = ["Yesterday William Smith met Giulia Rossi. Smith left.", "Maria da Silva, then Silva and Maria", "JOHN F. KENNEDY came",
+             *(f"call {n} now" for n in ("+55 51 99999-9999", "+44 20 7946 0958", "+14155550123", "(51) 99999-9999")), "The Old Town of New York"]
+    got = [r.text for r in surrogates.pseudonymised(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    smith = re.fullmatch(r"Yesterday (\w+) (\w+) met (\w+) (\w+)\. (\w+) left\.", got[0])
+    assert smith[2] == smith[5] != "Smith" and smith[4] != "Rossi"
+    silva = re.fullmatch(r"(\w+) da (\w+), then (\w+) and (\w+)", got[1])
+    assert silva[2] == silva[3] != "Silva" and silva[1] == silva[4]
+    assert "KENNEDY" not in got[2] and got[7] == texts[7]
+    for before, after in zip(texts[3:7], got[3:7], strict=True):
+        assert before != after and re.sub("[0-9]", "0", before) == re.sub("[0-9]", "0", after)
+
+
 def test_warc_round_trip(spark, tmp_path):
     html = [None, "", "é" * 50_000, "a\r\n\r\nWARC/1.1\r\n", "twin", "twin", "x" * 8192]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://e.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -50,7 +50,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
-    """Rows of two kinds: (doc_id, set_key, n) per document and (shingle, n) for shingles met again in one stretch of texts."""
+    """Rows of two kinds: (doc_id, text_key, set_key, n) per document and (shingle, n) for shingles met again in one stretch of texts."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -64,12 +64,13 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
             again[1:-1] = met[1:] == met[:-1]
             first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
             none = pa.nulls(len(first), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, pa.array(last - first + 1), pa.array(met[first].astype(np.int64))], names=names)
+            return pa.RecordBatch.from_arrays([none, none, none, pa.array(last - first + 1), pa.array(met[first].astype(np.int64))], names=names)
 
-        names = ["doc_id", "set_key", "n", "shingle"]
+        names = ["doc_id", "text_key", "set_key", "n", "shingle"]
         for batch in chunks(batches):
             owner, found, size, key = _sets(batch, words)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(key), pa.array(size), pa.nulls(len(batch), pa.int64())], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(key), pa.array(size),
+                                              pa.nulls(len(batch), pa.int64())], names=names)
             new = np.zeros(len(batch), bool)
             new[np.unique(key, return_index=True)[1]] = True
             held.append(found[new[owner]])
@@ -80,7 +81,8 @@ def shingle_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
         if held:
             yield often()
 
-    return documents.select("doc_id", "text").mapInArrow(described, "doc_id long, set_key long, n long, shingle long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        described, "doc_id long, text_key long, set_key long, n long, shingle long")
 
 
 def frequent_shingles(described: DataFrame, least: int = FREQUENT, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +181,7 @@ def partial_overlaps(posts: DataFrame, similarity: float) -> DataFrame:
 def overlaps(pairs: DataFrame, documents: DataFrame, sets: DataFrame, similarity: float, words: int) -> DataFrame:
     """(a, b, distance): the exact Jaccard distance of pairs of set keys, summed over fragments of the shingle order.
 
-    sets gives each key's n and the doc_id of one document that has the set.
+    sets gives each key's n and the doc_id and text_key of one document that has the set.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(sets, "set_key")
 
@@ -193,7 +195,9 @@ def overlaps(pairs: DataFrame, documents: DataFrame, sets: DataFrame, similarity
                  pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(batch))),
                  pa.ListArray.from_arrays(edges, found.astype(np.int64))], names=["set_key", "fragment", "shingles"])
 
-    whole = documents.select("doc_id", "text").join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+    # A document may be there several times, but its set counts once.
+    whole = (documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+             .join(wanted.select("doc_id", "text_key", "set_key"), ["doc_id", "text_key"]).select("set_key", "text").distinct())
     parts = saved(whole.mapInArrow(cut, "set_key long, fragment int, shingles array<long>"), "set-fragments")
     left = parts.select(F.col("set_key").alias("a"), "fragment", F.col("shingles").alias("of_a"))
     right = parts.select(F.col("set_key").alias("b"), "fragment", F.col("shingles").alias("of_b"))
@@ -221,7 +225,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, words:
     """
     described = saved(shingle_sets(documents, words), "shingle-sets")
     owned = described.filter("shingle IS NULL").select("doc_id", "set_key", "n")
-    sets = saved(owned.filter("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "distinct-sets")
+    first = described.filter("n > 0 AND shingle IS NULL").groupBy("set_key").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("n").alias("n"))
+    sets = saved(first.select("set_key", "first.*", "n"), "distinct-sets")
     posts = prefixes(documents, frequent_shingles(described), similarity, words)
     partial = saved(partial_overlaps(posts, similarity), "partial-overlaps")
     rare = (partial.filter("b IS NOT NULL").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first("least").alias("least"))

@@ -109,6 +109,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == groups_by_brute_force(texts)
 
 
+def test_repeated_rows_do_not_link_unlike_documents(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(20):  # pairs that share a third to two thirds of their shingles
+        w = words(rng, 90).split()
+        texts += [" ".join(w), " ".join(w[: rng.randrange(50, 70)] + words(rng, 30).split())]
+    docs = documents(spark, texts).select("doc_id", "text")
+    got = ngram_join.near_duplicates(docs.union(docs).union(docs)).collect()
+    assert len(got) == 3 * len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_brute_force(texts)
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert ngram_join.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 

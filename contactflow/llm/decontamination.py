@@ -7,7 +7,8 @@ embedded strings. Hashes of a few sampled places, drawn again and again until
 the wanted recall is reached, name the pairs to compare, and the exact edit
 distance decides. Edits leave some piece of an item whole when there are more
 pieces than edits, so only windows that hold two whole pieces about where they
-belong are embedded; that loses none.
+belong are embedded; that loses none. Items too short for two pieces may have
+no edits and are compared wherever their one piece is met.
 
 Texts are compared in lower case (A to Z) with one space between words.
 Benchmark items go to the tasks in blocks of bounded size.
@@ -135,6 +136,7 @@ class ItemIndex:
             order = np.argsort(keys, kind="stable")
             self.classes.append((size, [steps, places, np.array(mine)], walks, keys[order], owner[order]))
         self.pieces = np.array(sorted(set(pieces)), np.int64).T
+        self.short = np.array([len(text.encode()) < 2 * PIECE for _, text in self.items])
         self.known[self.pieces[0] >> (32 - TABLE_BITS)] = True
 
     @staticmethod
@@ -180,6 +182,9 @@ class ItemIndex:
         items, words = near_item // (len(begin) + 2), near_item % (len(begin) + 2)
         rows = texts.word_rows()
         pairs: dict[tuple[int, int], list[int]] = {}
+        alone = np.flatnonzero(self.short[self.pieces[1, piece]])
+        for row, k, start in zip(np.searchsorted(bounds, place[alone], "right") - 1, self.pieces[1, piece[alone]], place[alone], strict=True):
+            pairs.setdefault((int(row), int(k)), []).append(int(start))
         for number, (size, (steps, places, mine), item_walks, keys, owner) in enumerate(self.classes):
             near = np.unique(words[np.isin(items, mine)])
             if not len(near):

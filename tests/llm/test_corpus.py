@@ -262,6 +262,16 @@ def test_edited_passages_are_found(spark):
     assert kept == set(range(len(texts))) - {d for d, _ in found}
 
 
+def test_short_items_are_found(spark):
+    rng = random.Random(10)
+    items = [("".join(rng.choice("abcdefgh") for _ in range(n // 2)) + " " + "".join(rng.choice("ijklmnop") for _ in range(n - n // 2 - 1)))
+             for n in range(9, 20)]
+    texts = ["", None] + [f"{words(rng, 20)} ({item.upper()}) {words(rng, 20)}" if k % 2 else item for k, item in enumerate(items)] + [words(rng, 50)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.passages(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(k + 2, k, 0) for k in range(len(items))]
+
+
 def test_loss_difference_prefers_the_target(spark):
     rng = random.Random(7)
     docs = documents(spark, [words(rng, 60) if i % 4 else words(rng, 60).translate(str.maketrans("abcde", "vwxyz")) for i in range(200)] + ODD)

@@ -22,16 +22,23 @@ PATTERNS = {
     "other": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}",
 }
 BASE = ("assign", "access", "hex")
+# A part of a path or URL that is made of words and numbers, with the slash before it.
+WORDY = r"(?:^|/)(?:[_-]?(?:[A-Z]*+[a-z]{2,}+|[A-Z]{2,}+|[0-9]++))++(?=/|$)"
 MAX_OWNERS = 2
 
 
+def _is_path(value: Column) -> Column:
+    """Whether at least half of a value with slashes is words and numbers between them; keys have slashes at random places."""
+    return value.contains("/") & (2 * F.char_length(F.regexp_replace(value, WORDY, "")) <= F.char_length(value))
+
+
 def _kept(kind: str, value: Column) -> Column:
     if kind == "assign":
         return F.char_length(F.regexp_extract(value, PATTERNS["assign"], 1)) >= 6
     if kind == "access":
         return F.char_length(value) >= 20
     if kind == "other":
-        return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]") & ~value.contains("/")
+        return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]") & ~_is_path(value)
     return F.lit(True)
 
 

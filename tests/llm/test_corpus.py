@@ -170,6 +170,19 @@ def test_widely_copied_secrets_stay(spark):
     assert texts[5] == "my [SECRET] key" and texts[0] == f"use {shared} here"
 
 
+def test_keys_with_slashes_are_told_from_paths(spark):
+    rng = random.Random(11)
+    # Made-up keys for the test.
+    keys = [base64.b64encode(rng.randbytes(n)).decode() for n in (30, 48) for _ in range(300)]
+    keys = [k for k in keys if "/" in k and "+" not in k]
+    paths = ["home/User1/Projects/MyApp2/src/main/README", "com/2024/05/17/How-to-bake-Bread-at-home", "/usr/lib/python3/site-packages/Crypto/Cipher"]
+    docs = documents(spark, [f"aws_secret_access_key = {k}" for k in keys] + [f"see {p}" for p in paths])
+    texts = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
+    masked = [texts[i] == "aws_secret_access_key = [SECRET]" for i in range(len(keys))]
+    assert np.mean(masked) > 0.98
+    assert [texts[len(keys) + i] for i in range(len(paths))] == [f"see {p}" for p in paths]
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up people and numbers.
     texts = ["Mail ann.b1@site.org or +1 (555) 123-4567.", "ann.b1@site.org at 10.0.0.7, card 4111111111111111", "Maria Lopes met Иван Петров", *ODD]

@@ -3,8 +3,9 @@
 Patterns find candidate credentials. The same value in the hands of many
 owners is an example that people copy; a value that only one or two owners
 have may open something. So candidate hashes are counted over the whole
-corpus by distinct repositories and owners, and the counts decide what is
-live. All work is done in Spark expressions.
+corpus by distinct repositories and owners. The owners decide what is live: one
+owner's key may be in many of their repositories and still open something.
+All work is done in Spark expressions.
 """
 
 from __future__ import annotations

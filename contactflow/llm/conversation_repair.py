@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,7 @@ CLOSING = {START: (0, ""), ANSWERED: (0, ""), ASKED: (INSERT, "I"), LED: (2 * IN
 LEGAL = ("su", "ua", "au")
 
 
+@lru_cache(1000)
 def edits(initial: str, fault: int, state: int) -> list[tuple[int, str, int]]:
     """(cost, letters, next state) of the ways to treat a turn.
 
@@ -58,49 +60,46 @@ def edits(initial: str, fault: int, state: int) -> list[tuple[int, str, int]]:
     return found
 
 
-def least_to_come(turns: list[tuple[str, int]]) -> list[int]:
-    """For each turn a lower bound on the cost from there on: faults, and neighbours that can't both stay as they are."""
-    out = [0] * (len(turns) + 2)
-    for i in range(len(turns) - 1, -1, -1):
-        initial, fault = turns[i]
-        own = DELETE if fault else 0
-        out[i] = own + out[i + 1]
-        if not fault and i + 1 < len(turns) and not turns[i + 1][1] and initial + turns[i + 1][0] not in LEGAL:
-            out[i] = max(out[i], RELABEL + out[i + 2])
-    return out
+def least_to_come(turns: list[tuple[str, int]], ends: dict[int, tuple[int, str]]) -> list[dict[int, int]]:
+    """For each turn and state the least that the turns from there on and the closing cost; states without a way are absent."""
+    out = [{state: cost for state, (cost, _) in ends.items()}]
+    for initial, fault in reversed(turns):
+        ahead, now = out[-1], {}
+        for state in WANTED:
+            costs = [cost + ahead[then] for cost, _, then in edits(initial, fault, state) if then in ahead]
+            if costs:
+                now[state] = min(costs)
+        out.append(now)
+    return out[::-1]
 
 
 def cheapest(turns: list[tuple[str, int]], state: int, ends: dict[int, tuple[int, str]]) -> tuple[int, str] | None:
     """The least (cost, letters) of edits of turns (initial, fault) from a state to one of the ends, each with its own closing.
 
     Depth first with a stack of its own. A branch is cut when its cost and the
-    bound on the rest exceed the best solution so far, when it costs the same
-    but its letters sort later, and when the same place was reached as cheaply.
+    bound on the rest exceed the best solution so far, when they equal it but
+    the letters sort later, and when the same place was reached as cheaply.
     """
-    bound = least_to_come(turns)
+    bound = least_to_come(turns, ends)
     best: tuple[int, str] | None = None
-    reached: dict[tuple[int, int], tuple[int, str]] = {(0, state): (0, "")}
-    stack = [(0, state, 0, "")]
+    reached: dict[tuple[int, int], tuple[int, str]] = {}
+    stack = [(0, state, 0, "")] if state in bound[0] else []
     while stack:
         i, state, cost, letters = stack.pop()
-        if reached[i, state] != (cost, letters):
+        least = cost + bound[i][state]
+        if best and (least > best[0] or least == best[0] and letters > best[1][: len(letters)]):
             continue
         if i == len(turns):
-            if state in ends:
-                closed = (cost + ends[state][0], letters + ends[state][1])
-                best = closed if best is None else min(best, closed)
+            closed = (least, letters + ends[state][1])
+            best = closed if best is None else min(best, closed)
             continue
         ways = []
         for more, added, then in edits(*turns[i], state):
-            total, path = cost + more, letters + added
-            least = total + bound[i + 1]
-            if best and (least > best[0] or least == best[0] and path > best[1][: len(path)]):
-                continue
-            if (known := reached.get((i + 1, then))) and known <= (total, path):
-                continue
-            reached[i + 1, then] = (total, path)
-            ways.append((least, path, i + 1, then, total))
-        stack.extend((at, then, total, path) for _, path, at, then, total in sorted(ways, reverse=True))
+            here = (cost + more, letters + added)
+            if then in bound[i + 1] and here < reached.get((i + 1, then), (here[0] + 1,)):
+                reached[i + 1, then] = here
+                ways.append((here[0] + bound[i + 1][then], here[1], then, here[0]))
+        stack.extend((i + 1, then, total, path) for _, path, then, total in sorted(ways, reverse=True))
     return best
 
 

@@ -171,8 +171,8 @@ def teaching_words(counts: DataFrame, bad: int, good: int) -> pa.Table:
     return pa.concat_tables([top, others]).append_column("times", pa.array(times))
 
 
-def landmarks(owner: np.ndarray, key: np.ndarray, value: np.ndarray, lean: np.ndarray, most: int) -> list[np.ndarray]:
-    """Landmark words as vectors over subsequences: greedily those that lean to toxic texts and are unlike the ones before."""
+def landmarks(owner: np.ndarray, key: np.ndarray, value: np.ndarray, lean: np.ndarray, most: int) -> list[int]:
+    """Landmarks among the words: greedily those that lean to toxic texts and are unlike the ones before."""
     size, n = int(key.max(initial=0)) + 1, len(lean)
     left = np.bincount(owner, value**2, n)
     worth = np.sqrt(np.maximum(lean, max(np.median(lean), 0)) + 1e-9)
@@ -188,7 +188,7 @@ def landmarks(owner: np.ndarray, key: np.ndarray, value: np.ndarray, lean: np.nd
         basis[:, k] = column / np.sqrt(max(column[one], 1e-6))
         left = np.maximum(left - basis[:, k] ** 2, 0)
         left[one] = 0
-        found.append(vector)
+        found.append(one)
     return found
 
 
@@ -199,12 +199,23 @@ def fit_words(words: pa.Table, bad: int, good: int) -> KernelMachine:
     owner, key, value = subsequences(texts)
     keys, key = np.unique(key, return_inverse=True)
     lean, n = words["lean"].to_numpy(), len(words)
-    near = np.isin(owner, np.append(np.arange(min(4 * LANDMARKS, n)), np.arange(max(n - LANDMARKS, 0), n)))
-    chosen = landmarks(owner[near], key[near], value[near], np.where(np.bincount(owner[near], minlength=n) > 0, lean, 0), LANDMARKS)
+    # Landmarks come from the words that lean most and from some of the others.
+    near = np.append(np.arange(min(4 * LANDMARKS, n)), np.arange(max(n - LANDMARKS, 4 * LANDMARKS), n))
+    at = np.full(n, -1)
+    at[near] = np.arange(len(near))
+    mine = at[owner] >= 0
+    chosen = near[landmarks(at[owner[mine]], key[mine], value[mine], lean[near], LANDMARKS)]
+    # Only subsequences of landmarks count, so all others can go.
+    line = np.full(n, -1)
+    line[chosen] = np.arange(len(chosen))
+    used, place = np.unique(key[line[owner] >= 0]), np.full(len(keys), -1)
+    place[used] = np.arange(len(used))
+    kept = place[key] >= 0
+    owner, key, value, keys = owner[kept], place[key[kept]], value[kept], keys[used]
     grid = np.zeros((len(chosen), len(keys)))
-    for line, vector in enumerate(chosen):
-        grid[line, : len(vector)] = vector
-    likeness = np.column_stack([np.bincount(owner, value * line[key], n) for line in grid])
+    mine = line[owner] >= 0
+    np.add.at(grid, (line[owner[mine]], key[mine]), value[mine])
+    likeness = np.column_stack([np.bincount(owner, value * vector[key], n) for vector in grid])
     scale, turn = np.linalg.eigh(grid @ grid.T + 1e-6 * np.eye(len(grid)))
     root = turn / np.sqrt(scale) @ turn.T
     x = np.column_stack([likeness @ root, np.ones(n)])

@@ -16,6 +16,7 @@ from contactflow.plans.refresh import result_summary as summary_plan
 from contactflow.plans.refresh import summary_frame
 from contactflow.rules import DEFAULT_AS_OF, DEFAULT_RULES
 from contactflow.schemas import CONTACT_LIST_COLUMNS
+from contactflow.sources.snapshot import current_snapshot, read_snapshot
 from contactflow.sources.storage import fresh_folder
 from contactflow.sources.tables import load_tables, table_row_counts
 from contactflow.sources.text_table import read_text_table, write_text_table
@@ -57,6 +58,19 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return summary_frame(spark, result)
 
 
+def scheduled_refresh(spark: SparkSession, tables_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Publish the list as of today, or of a given date, and read back what is published.
+
+    For schedulers, which start the same command every day. A run without rows
+    reads back the earlier snapshot; if there is none, it returns no rows.
+    """
+    target = target or fresh_folder(spark, "scheduled")
+    refresh_plan(load_tables(spark, tables_dir), target, DEFAULT_RULES, as_of)
+    if current_snapshot(spark, target) is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in CONTACT_LIST_COLUMNS))
+    return read_snapshot(spark, target)
+
+
 def result_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row count and column names of the published text form."""
     listed = listed_members(load_tables(spark, tables_dir, ["holders", "dependents"]), DEFAULT_RULES, as_of)

@@ -71,6 +71,29 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    if not exists(spark, path):
+        return None
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return str(_jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step: readers find its old text or the new one, never none."""
+    fresh = f"{path}-{run_token()}"
+    write_marker(spark, fresh, text)
+    fs, hadoop = _fs(spark, path), _jvm(spark).org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(_path(spark, fresh)), fs.makeQualified(_path(spark, path)), options)
+
+
 def run_token() -> str:
     """A sortable, unique token for one run: UTC time stamp plus a random suffix."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

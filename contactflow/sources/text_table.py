@@ -27,19 +27,13 @@ def as_strings(df: DataFrame) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
 
 
-def write_text_table(df: DataFrame, path: str, mode: str = "errorifexists", partition: str | None = None) -> None:
+def write_text_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a frame as a text table in the given folder, one file per partition.
 
     Columns are written in frame order with no index column. By default the
     folder must not exist yet.
-
-    With a partition column, its values name folders, and overwriting replaces
-    only the partitions that df has rows for.
     """
-    writer = as_strings(df).write.mode(mode).options(**_COMMON, emptyValue='""', nullValue="", quoteAll="false")
-    if partition:
-        writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    as_strings(df).write.mode(mode).options(**_COMMON, emptyValue='""', nullValue="", quoteAll="false").csv(path)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:

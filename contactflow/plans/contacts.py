@@ -310,14 +310,19 @@ def listed_holders(tables: Tables, rules: ContactRules = DEFAULT_RULES,
         "TEMPO_DE_CASA": tenure_label(tenure_days("plan_start", as_of))})
 
 
+def with_price(holders: DataFrame, plans: DataFrame, rules: ContactRules = DEFAULT_RULES) -> DataFrame:
+    """holders plus their effective monthly price as DESCONTO_VALOR."""
+    out = left_lookup(holders, plans, "plan_id", {"fee_booklet": "MENSALIDADE_CARNE", "fee_card": "MENSALIDADE_CARTAO_CREDITO"})
+    return out.withColumn("DESCONTO_VALOR", effective_price(
+        "payment_method_id", "discounted_booklet", "MENSALIDADE_CARNE", "discounted_card", "MENSALIDADE_CARTAO_CREDITO",
+        rules.booklet_method, rules.card_method))
+
+
 def priced_holders(tables: Tables, rules: ContactRules = DEFAULT_RULES,
                    as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Listed holders with payment method and effective price."""
     out = left_lookup(listed_holders(tables, rules, as_of), tables.payment_methods, "payment_method_id", {"name": "FORMA_PAGAMENTO"})
-    out = left_lookup(out, tables.plans, "plan_id", {"fee_booklet": "MENSALIDADE_CARNE", "fee_card": "MENSALIDADE_CARTAO_CREDITO"})
-    return out.withColumn("DESCONTO_VALOR", effective_price(
-        "payment_method_id", "discounted_booklet", "MENSALIDADE_CARNE", "discounted_card", "MENSALIDADE_CARTAO_CREDITO",
-        rules.booklet_method, rules.card_method))
+    return with_price(out, tables.plans, rules)
 
 
 def rejected_phones(tables: Tables, rules: ContactRules = DEFAULT_RULES,

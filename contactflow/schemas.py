@@ -76,7 +76,16 @@ SUBJECTS = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
-# Input tables in the order every job lists them.
+# Monthly instalments billed to holders; read only by the billing jobs.
+PAYMENTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("holder_id", T.LongType()),
+    T.StructField("due_date", T.DateType()),
+    T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("amount", MONEY),
+])
+
+# Input tables of the contact list, in the order every job lists them.
 INPUT_TABLES = {
     "holders": HOLDERS,
     "dependents": DEPENDENTS,

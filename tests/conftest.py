@@ -41,7 +41,7 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "payments"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()

@@ -14,23 +14,35 @@ def matches(text: Column, pattern: str | Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
 
 
+RUN = 128
+
+
+def _running(sizes: Column) -> Column:
+    """0 and the sums of the first 1, 2, ... sizes."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+
+def running_sums(sizes: Column) -> Column:
+    """For each size the sum of those before it. Sums run within short stretches, as a growing array is copied at each step."""
+    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.greatest(F.size(sizes), F.lit(1)) - 1) / RUN).cast("int")),
+                            lambda k: F.slice(sizes, k * RUN + 1, F.lit(RUN)))
+    begins = _running(F.transform(stretches, lambda part: F.aggregate(part, F.lit(0), lambda acc, n: acc + n)))
+    return F.flatten(F.transform(F.arrays_zip(stretches.alias("part"), F.slice(begins, 1, F.size(stretches)).alias("begin")), lambda z: F.transform(
+        F.slice(_running(z["part"]), F.lit(1), F.size(z["part"])), lambda n: n + z["begin"])))
+
+
 def placed(text: Column, found: Column, pattern: str | Column) -> Column:
     """array<struct<start int, end int, value string>> for the matches found with the same pattern.
 
     The pieces between the matches give their places. Texts without a match are not searched again.
     """
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    lengths = F.transform(found, F.char_length)
-    both = F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), found.alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    walked = F.aggregate(
-        F.slice(both, 1, F.size(found)), F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + m["length"]).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + m["length"]).alias("end"),
-                m["value"].alias("value")))).alias("spans")))
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.char_length), F.lit(1), F.size(found))
+    both = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
+    sizes = F.transform(both, lambda m: m["gap"] + F.char_length(m["value"]))
+    spans = F.transform(F.arrays_zip(both.alias("m"), running_sums(sizes).alias("at")), lambda z: F.struct(
+        (z["at"] + z["m"]["gap"]).alias("start"), (z["at"] + z["m"]["gap"] + F.char_length(z["m"]["value"])).alias("end"),
+        z["m"]["value"].alias("value")))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def apart(spans: Column) -> Column:
@@ -47,8 +59,21 @@ def apart(spans: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column) -> Column:
-    """text with each of its ordered, non-overlapping spans (start, end, by) replaced."""
-    before = lambda i: F.when(i > 0, F.element_at(spans, F.greatest(i, F.lit(1)))["end"]).otherwise(0)
-    pieces = F.transform(spans, lambda s, i: F.concat(F.substring(text, before(i) + 1, s["start"] - before(i)), s["by"]))
+    """text with each of its ordered, non-overlapping spans (start, end, by) replaced.
+
+    A piece of text is found by counting from its start, so each stretch of spans gets its own short text first.
+    """
+    end_of = lambda i: F.when(i > 0, F.element_at(spans, F.greatest(i, F.lit(1)))["end"]).otherwise(0)
+
+    def stretch(k: Column) -> Column:
+        part, begin = F.slice(spans, k * RUN + 1, F.lit(RUN)), end_of(k * RUN)
+        return F.struct(part.alias("part"), begin.alias("begin"), F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin).alias("text"))
+
+    def pieces(z: Column) -> Column:
+        before = lambda i: F.when(i > 0, F.element_at(z["part"], F.greatest(i, F.lit(1)))["end"]).otherwise(z["begin"])
+        return F.array_join(F.transform(z["part"], lambda s, i: F.concat(
+            F.substring(z["text"], before(i) - z["begin"] + 1, s["start"] - before(i)), s["by"])), "")
+
+    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / RUN).cast("int")), stretch)
     tail = F.substring(text, F.element_at(spans, -1)["end"] + 1, F.char_length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(stretches, pieces), ""), tail)).otherwise(text)

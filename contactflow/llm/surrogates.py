@@ -6,11 +6,15 @@ the whole corpus, so mentions of a person still belong together. Two values
 never share one, and no surrogate is a value that occurs; clashes are found by
 grouping and the losers drawn again. Letters stay letters of their script and
 case, digits stay digits, card numbers pass their check digit, and given names
-keep gender and script. All work is done in Spark expressions.
+keep gender and script. A value too short for a free surrogate of its size gets a
+longer one. All work is done in Spark expressions.
 
 A person is a known given name with the capitalised words after it. Where the
 same text has only the first or last word of that name, it gets that word of
-the surrogate.
+the surrogate. People with other given names stay.
+
+Odd input: null, empty and very long texts, repeated rows and empty tables are
+processed as they are; a column n_replaced gives way to the result's.
 """
 
 from __future__ import annotations
@@ -22,13 +26,14 @@ from contactflow.llm.given_names import NAMES
 from contactflow.llm.scratch import saved
 from contactflow.llm.spans import matches, placed, replaced
 
-WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]++)*+"
+# Every repeated group has an upper limit: Java's expressions call themselves for each repetition.
+WORD = r"[\p{Lu}\p{Lo}][\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]++){0,3}+"
 PARTICLE = r"(?:d[aeiou]s?|del|della|von|van|der|den|ter|la|le|el|al|bin|ibn)"
-# Capitalised words in a row, with particles and initials between them.
-TITLED = rf"(?<![\p{{L}}\p{{M}}]){WORD}(?:\x20(?:{PARTICLE}\x20){{0,2}}(?:\p{{Lu}}\.\x20)*{WORD})+"
+# From each capitalised word, that word and up to five after it, with particles and initials between them.
+TITLED = rf"(?<![\p{{L}}\p{{M}}'’-])(?=({WORD}(?:\x20(?:{PARTICLE}\x20){{0,2}}(?:\p{{Lu}}\.\x20){{0,3}}{WORD}){{1,5}})){WORD}"
 COUNTRY = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,}",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:(?:\+|00(?=[1-9]))[0-9](?:[ .()-]{0,2}[0-9]){7,14}"
@@ -36,8 +41,17 @@ KINDS = {
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 MAILS = ("example.com", "example.net", "example.org")
-LETTERS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "[0-9]": "0123456789",
-           "[а-я]": "абвгдежзийклмнопрстуфхцчшщыэюя", "[А-Я]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"}
+# Letters to draw from, by the letters they stand in for.
+LETTERS = {
+    r"\p{IsLatin}": "abcdefghijklmnopqrstuvwxyz", r"[\p{IsLatin}&&\p{Lu}]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "[0-9]": "0123456789",
+    r"\p{IsCyrillic}": "абвгдежзийклмнопрстуфхцчшщыэюя", r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ",
+    r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω", r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"[\p{IsArabic}&&\p{L}]": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", r"[\p{IsHebrew}&&\p{L}]": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह", r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの", r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초코토포호",
+}
+SAME_SIZE = 4  # draws before a surrogate grows, for values so short that all surrogates of their size may be taken
 
 
 def _given(word: Column) -> Column:
@@ -46,15 +60,11 @@ def _given(word: Column) -> Column:
 
 
 def people(text: Column) -> Column:
-    """The distinct full names in a text, by place."""
+    """The distinct full names in a text: a known given name and what follows, unless that ends the name before it."""
     known = sorted({n for names in NAMES.values() for n in names})
-
-    def person(titled: Column) -> Column:
-        words = F.split(titled, " ")
-        first = F.array_position(F.transform(words, lambda w: _given(w).isin(known)), True).cast("int")
-        return F.when(first > 0, F.array_join(F.slice(words, F.greatest(first, F.lit(1)), F.size(words)), " "))
-
-    return F.array_distinct(F.filter(F.transform(matches(text, TITLED), person), lambda p: p.contains(" ")))
+    titled = F.coalesce(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), F.array().cast("array<string>"))
+    named = F.filter(titled, lambda t: _given(F.substring_index(t, " ", 1)).isin(known))
+    return F.array_distinct(F.filter(named, lambda t, i: ~F.coalesce(F.get(named, i - 1).endswith(F.concat(F.lit(" "), t)), F.lit(False))))
 
 
 def _pattern(names: Column) -> Column:
@@ -105,8 +115,14 @@ def _checked(card: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a value; another attempt gives another one."""
+    """The surrogate of a value; another attempt gives another one, after SAME_SIZE attempts a longer one.
+
+    Cards and IP addresses have a fixed size, and far more values than any corpus holds.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), value), 512)
+    more = F.greatest(attempt - SAME_SIZE, F.lit(0))
+    value = (F.when(kind == "email", F.concat(F.repeat(F.substring(value, 1, 1), more), value))
+             .when(kind.isin("phone", "name"), F.concat(value, F.repeat(F.lower(F.right(value, F.lit(1))), more))).otherwise(value))
     shaped = _reshaped(value, digest)
     mail = F.concat(F.substring_index(shaped, "@", 1), F.lit("@"),
                     F.element_at(F.array(*map(F.lit, MAILS)), _number(digest, 30) % len(MAILS) + 1))

@@ -19,6 +19,7 @@ from contactflow.llm import (decontamination, lm_scoring, main_text, mixing, ngr
                              secrets, surrogates, warc)
 from contactflow.llm.arrays import Texts, shingles
 from contactflow.llm.page_layouts import labelled_page
+from contactflow.llm.spans import matches, placed
 from contactflow.llm.statistics import counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -213,6 +214,30 @@ def test_people_and_phones_in_many_forms(spark):
         assert before != after and re.sub("[0-9]", "0", before) == re.sub("[0-9]", "0", after)
 
 
+def test_surrogates_of_extreme_texts(spark):
+    # Made-up people and addresses.
+    texts = [" ".join(["Aba Wor Tes Lum"] * 5000), "x" * 1_000_000, "Maria Παπαδοπούλου saw Anna 王 and José Muñoz", "a-" * 20_000 + "a@" + "b." * 20_000,
+             " ".join(["Old New Fit Tall"] * 3) + " Anna Souza " + "Up Down " * 9, "n" * 50_000 + "@x.com", "Ann.b@x.org. " * 20_000]
+    got = {r.doc_id: r for r in surrogates.pseudonymised(documents(spark, texts), "k").collect()}
+    assert [got[i].text for i in (0, 1)] == texts[:2] and got[6].n_replaced == 20_000 and "Ann.b" not in got[6].text
+    assert not re.search(r"Παπαδοπούλου|王|Muñoz|Maria\b", got[2].text) and re.search(r"[α-ω]+ saw \w+ [一-龥] and", got[2].text)
+    assert "Souza" not in got[4].text
+
+
+def test_short_values_all_get_surrogates(spark):
+    values = spark.createDataFrame([("email", f"a@d{i}.com") for i in range(100)] + [("name", f"Maria {c}") for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"],
+                                   "kind string, value string")
+    made = surrogates.surrogates(values, "k").collect()
+    assert len(made) == 126 == len({r.by for r in made}) and not {r.by for r in made} & {r.value for r in made}
+
+
+def test_places_of_very_many_matches(spark):
+    text = "".join(f"{'é' * (i % 3)}{i}" for i in range(3000)) + "x"
+    df = spark.createDataFrame([(text,), ("none",), (None,)], "t string")
+    rows = [r[0] for r in df.select(placed(F.col("t"), matches(F.col("t"), "[0-9]+"), "[0-9]+")).collect()]
+    assert [tuple(s) for s in rows[0]] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)] and rows[1] == rows[2] == []
+
+
 def test_warc_round_trip(spark, tmp_path):
     html = [None, "", "é" * 50_000, "a\r\n\r\nWARC/1.1\r\n", "twin", "twin", "x" * 8192]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://e.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -1,18 +1,21 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every document gets an expected number of copies, its rate. Among all rates
-that give each source its wanted words and keep its mean document length,
-the balanced ones stay closest to one copy each in relative entropy. They
-are exponential in the document's size, exp(a + b * size), with one a and b
-per source; these solve a convex dual problem, found by Newton steps. Each
-step is one aggregation over a table of distinct sizes, not over documents.
+that give each source its wanted words, the balanced ones stay closest to one
+copy each in relative entropy. They are exponential in the document's size,
+exp(tilt * size), up to the most copies allowed. The tilt of each source solves
+a convex dual problem, found by Newton steps that are kept within known bounds.
+Each step is one aggregation over a table of distinct sizes, not over documents.
 
 Rates become whole copies along each source's documents in order of size:
 a document gets as many copies as whole numbers are passed when its rate is
 added to the sum so far. The sum starts at the fraction, of a few tried, that
 brings the source's words nearest to its target. Documents that are large
-against their source's target are rounded first; the others then balance what
-is left. Reruns give the same copies.
+against their source's target are rounded first, since one copy of them moves
+the sum most; the others then balance what is left. Reruns give the same copies.
+
+Odd input: a null text has no words; a null source is a source of its own;
+repeated rows count as documents of their own; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -69,82 +72,73 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def _rate(most: int) -> Column:
-    return F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
+    return F.when(F.col("tilt").isNull(), F.lit(0.0)).otherwise(F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size") / F.col("mean"))))
 
 
-def balanced_rates(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES, length: float = 1.0) -> DataFrame:
-    """targets plus a, b and mean, which give each document's rate.
+def balanced_rates(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """targets plus mean and tilt: a document's rate is exp(tilt * size / mean), at most `most`.
 
-    The balanced rates also make the mean length of the taken documents
-    `length` times the source's own; other values than 1 tilt the mix to
-    longer or shorter documents. Newton steps go on until every source takes
-    its target, or until they no longer bring it nearer (a length out of reach).
+    A source that wants nothing has no tilt and rates of 0. One that wants all
+    it can give has an endless tilt. All others take their target to a part in
+    ten million.
     """
     classes = saved(sized.groupBy("mix_key", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
-    full = (F.col("target") >= most * F.col("source_size")) | (F.col("target") <= 0)
+    full, none = F.col("target") >= most * F.col("source_size"), F.col("target") <= 0
     at = saved(targets.select(
         "*", F.greatest(F.col("source_size") / F.col("docs"), F.lit(1e-9)).alias("mean"),
-        F.when(F.col("target") <= 0, -50.0).when(full, math.log(most)).otherwise(0.0).alias("a"), F.lit(0.0).alias("b"), full.alias("full")), "mix-rates")
-    nearest, stalled = math.inf, 0
-    while True:
-        r, x = F.col("n") * _rate(most), F.col("size") / F.col("mean")
-        sums = at.filter("NOT full").join(classes, "mix_key").groupBy("mix_key").agg(
-            F.sum(r).alias("r0"), F.sum(r * x).alias("r1"), F.sum(r * x * x).alias("h11"))
-        stepped = (at.join(sums, "mix_key", "left")
-                   .withColumn("g1", F.col("target") / F.col("mean") - F.col("r1"))
-                   .withColumn("g0", F.col("target") / F.col("mean") / length - F.col("r0"))
-                   .withColumn("det", F.col("r0") * F.col("h11") - F.col("r1") * F.col("r1")))
-        plane = F.col("det") > 1e-9 * F.col("r0") * F.col("h11")
-        da = F.when(plane, (F.col("h11") * F.col("g0") - F.col("r1") * F.col("g1")) / F.col("det")).when(
-            F.col("r1") > 0, F.col("g1") / F.col("r1"))
-        db = F.when(plane, (F.col("r0") * F.col("g1") - F.col("r1") * F.col("g0")) / F.col("det"))
-        within = lambda step: F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step)), F.lit(0.0))
-        a, b = F.col("a") + within(da), F.col("b") + within(db)
-        # Where all documents had reached the limit, no step would tell the sources apart: stay at its edge.
-        edge = F.when(F.col("full"), a).otherwise(F.least(a, F.lit(math.log(most)) + 5 * F.greatest(-b, F.lit(0.0))))
-        at = saved(stepped.select(*targets.columns, "mean", edge.alias("a"), b.alias("b"), "full",
-                                  (F.abs("g1") * F.col("mean") / F.col("target")).alias("gap")), "mix-rates")
-        gap = at.agg(F.max("gap")).first()[0] or 0.0
-        stalled = stalled + 1 if gap >= 0.99 * nearest else 0
-        if gap < CLOSE or stalled == 4:
-            return at.drop("gap", "full")
-        nearest = min(gap, nearest)
+        F.when(none, None).when(full, math.inf).otherwise(0.0).alias("tilt"), (~none & ~full).alias("open"),
+        *[F.lit(None).cast("double").alias(c) for c in ("low", "high")]), "mix-rates")
+    while not at.filter("open").isEmpty():
+        rate, x = _rate(most), F.col("size") / F.col("mean")
+        sums = at.filter("open").join(classes, "mix_key").groupBy("mix_key").agg(
+            F.sum(F.col("n") * rate * x).alias("taken"), F.sum(F.when(rate < most, F.col("n") * rate * x * x)).alias("bend"))
+        missing = F.col("target") / F.col("mean") - F.col("taken")
+        low, high = F.when(missing > 0, F.col("tilt")).otherwise(F.col("low")), F.when(missing < 0, F.col("tilt")).otherwise(F.col("high"))
+        stepped = at.join(sums, "mix_key", "left").withColumns({
+            "missing": missing, "low": low, "high": high, "newton": F.col("tilt") + F.try_divide(missing, "bend")})
+        within = F.coalesce(F.col("newton") > F.col("low"), F.col("low").isNull()) & F.coalesce(F.col("newton") < F.col("high"), F.col("high").isNull())
+        apart = (F.when(F.col("low").isNull(), 2 * F.col("tilt") - 1).when(F.col("high").isNull(), 2 * F.col("tilt") + 1)
+                 .otherwise((F.col("low") + F.col("high")) / 2))
+        now_open = F.col("open") & (F.abs("missing") * F.col("mean") > CLOSE * F.col("target"))
+        tilt = F.when(now_open, F.when(within & F.col("newton").isNotNull(), F.col("newton")).otherwise(apart)).otherwise(F.col("tilt"))
+        at = saved(stepped.select(*targets.columns, "mean", tilt.alias("tilt"), now_open.alias("open"), "low", "high"), "mix-rates")
+    return at.drop("open", "low", "high")
 
 
 def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                most: int = MOST_COPIES, length: float = 1.0) -> DataFrame:
+                most: int = MOST_COPIES) -> DataFrame:
     """documents (doc_id, source, size, ...) plus source_size, target and copies.
 
     A document of no words gets copies like any other; they add no words.
     """
     keyed = documents.withColumn("mix_key", _key(F.col("source")))
     wanted = saved(source_targets(keyed.select("mix_key", "size"), weights, share, most), "mix-targets")
-    marked = keyed.join(wanted.select("mix_key", "source_size", "target"), "mix_key")
+    marked = keyed.join(balanced_rates(keyed.select("mix_key", "size"), wanted, most).drop("docs"), "mix_key")
     large = F.col("size") * LARGE > F.col("target")
     first = _large_copies(marked.filter(large), most)
     taken = first.groupBy("mix_key").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-    others = marked.filter(~large)
+    others = marked.filter(~large).drop("mean", "tilt")
     left = others.groupBy("mix_key").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("own"), F.first("target").alias("target"))
     targets = saved(left.join(taken, "mix_key", "left").select(
         "mix_key", "docs", F.col("own").alias("source_size"),
         F.greatest(F.lit(0.0), F.least(F.col("own") * float(most), F.col("target") - F.coalesce("taken", F.lit(0)))).alias("target")), "mix-targets")
     columns = [*documents.columns, "source_size", "target", "copies"]
-    return first.select(columns).unionByName(_balanced_copies(others, targets, most, length).select(columns))
+    return first.select(columns).unionByName(_balanced_copies(others, targets, most).select(columns))
 
 
 def _large_copies(documents: DataFrame, most: int) -> DataFrame:
-    """Copies for large documents, at the source's mean rate, the largest first. A source has at most a few dozen per copy taken."""
-    rate = F.least(F.lit(most * UNIT), F.round(F.col("target") / F.col("source_size") * UNIT)).cast("long")
+    """Copies for large documents by their balanced rates, the largest first. A source has at most a few dozen per copy taken."""
+    rate = F.round(_rate(most) * UNIT).cast("long")
     order = Window.partitionBy("mix_key").orderBy(F.desc("size"), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passed = lambda total: F.floor((total + UNIT // 2) / UNIT)
     return documents.withColumn("rate", rate).withColumn("upto", F.sum("rate").over(order)).withColumn(
         "copies", (passed(F.col("upto")) - passed(F.col("upto") - F.col("rate"))).cast("int"))
 
 
-def _balanced_copies(documents: DataFrame, targets: DataFrame, most: int, length: float) -> DataFrame:
+def _balanced_copies(documents: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     """Copies by balanced rates, for targets of these documents alone."""
     keyed = documents.withColumnsRenamed({"source_size": "whole_size", "target": "whole_target"})
-    rates = balanced_rates(documents.select("mix_key", "size"), targets, most, length)
+    rates = balanced_rates(documents.select("mix_key", "size"), targets, most)
     cell = ["mix_key", "size_step", "slice"]
     rated = keyed.join(rates, "mix_key").withColumns({
         "rate": F.round(_rate(most) * UNIT).cast("long"),

@@ -89,15 +89,18 @@ def _normal_equations(rows: DataFrame, model: KernelModel) -> np.ndarray:
 
 
 def rising_curve(score: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest never-falling curve through weighted points, by pooling neighbours that fall."""
+    """The nearest never-falling curve through weighted points, by pooling neighbours that fall.
+
+    Each point is first drawn to the middle by one more row, half of it good, so that few rows never give certainty.
+    """
     blocks: list[list[float]] = []
     for s, g, w in sorted(zip(score, good, weight, strict=True)):
-        blocks.append([s, s, g * w, w])
+        blocks.append([s, s, g * w + 0.5, w + 1])
         while len(blocks) > 1 and blocks[-2][2] / blocks[-2][3] >= blocks[-1][2] / blocks[-1][3]:
             _, hi, total, n = blocks.pop()
             blocks[-1] = [blocks[-1][0], hi, blocks[-1][2] + total, blocks[-1][3] + n]
     x = np.array([[b[0], b[1]] for b in blocks]).ravel()
-    return x, np.repeat([(b[2] + 0.5) / (b[3] + 1) for b in blocks], 2)
+    return x, np.repeat([b[2] / b[3] for b in blocks], 2)
 
 
 def fit_kernel_model(rows: DataFrame, seed: int = 7) -> KernelModel | None:

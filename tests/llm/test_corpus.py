@@ -146,6 +146,31 @@ def test_mix_comes_near_targets_and_repeats(spark):
     assert mixing.mixed(docs).count() == sum(r.copies for r in rows) and mixing.mixed(docs).columns == docs.columns
 
 
+def test_balanced_rates_equal_a_plain_solver(spark):
+    rng = random.Random(8)
+    sizes = {"a": [rng.randint(0, 400) for _ in range(80)], "b": [rng.randint(1, 9) for _ in range(30)] + [900], "c": [5, 5], "d": [7]}
+    wanted = {"a": 0.4, "b": 1.9, "c": 2.0, "d": 0.0}
+    sized = spark.createDataFrame([(k, s) for k, ss in sizes.items() for s in ss], "mix_key string, size long")
+    targets = spark.createDataFrame([(k, len(s), sum(s), wanted[k] * sum(s)) for k, s in sizes.items()],
+                                    "mix_key string, docs long, source_size long, target double")
+    got = {r.mix_key: r for r in mixing.balanced_rates(sized, targets).collect()}
+    assert got["c"].tilt == np.inf and got["d"].tilt is None
+    for key in "ab":
+        x, low, high = np.array(sizes[key], float), -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if (np.minimum(2, np.exp(np.minimum(middle * x, 9))) * x).sum() < wanted[key] * x.sum() else (low, middle)
+        assert got[key].tilt / got[key].mean == pytest.approx(low, rel=1e-4) and abs(low) > 1e-4
+
+
+def test_probability_never_falls_with_the_score():
+    rng = np.random.default_rng(9)
+    for n in [2, *rng.integers(1, 40, 50)]:
+        good, weight = (np.array([0.9, 1.0]), np.array([1000, 3])) if n == 2 else (rng.random(n), rng.integers(1, 2000, n))
+        _, curve = quality_classifier.rising_curve(np.arange(n) / n, good, weight)
+        assert (np.diff(curve) >= 0).all() and 0 < curve[0] <= curve[-1] < 1
+
+
 # Made-up credentials for the test.
 KEY = "AKIA" + "ABCDEFGH12345678"
 SECRETS = [f"x {KEY} y", 'Token = "' + "0a" * 20 + '"', "password: abc", "secret: token \"= abcdefg", f"{KEY}", "api-key", "é " + KEY + " API_KEY=zzzzzz"]

@@ -33,35 +33,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside a folder (empty if it does not exist)."""
-    fs = _fs(spark, folder)
-    p = _path(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def make_dirs(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents."""
-    _fs(spark, folder).mkdirs(_path(spark, folder))
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet; fail otherwise."""
-    fs = _fs(spark, source)
-    dst = _path(spark, target)
-    if fs.exists(dst):
-        raise FileExistsError(target)
-    if not fs.rename(_path(spark, source), dst):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the calling code created earlier in the same run."""
-    _fs(spark, folder).delete(_path(spark, folder), True)
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; fails if it exists already."""
     out = _fs(spark, path).create(_path(spark, path), False)

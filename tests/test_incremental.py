@@ -1,134 +1,86 @@
-"""Incremental usage counts: the streaming job across restarts and the batch upsert store."""
+"""Incremental usage counts: daily batches, and the stream across restarts and crashes."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contactflow.plans.contacts import usage_by_holder
-from contactflow.streaming.usage_store import merge_usage_batches, read_usage_store
-from contactflow.streaming.usage_stream import compact_usage_table, read_usage_table, start_usage_stream
+from contactflow.streaming import usage_counts
+from contactflow.streaming.usage_counts import read_usage_counts, start_usage_stream, store_days
 from tables import interaction, make_tables
 
 DAY = dt.datetime(2024, 1, 1, 9, 0)
 
 
-def _rows():
-    out = []
-    for i in range(60):
-        holder = None if i % 17 == 0 else 1 + i % 5
-        subject = [4, 3, 97, 5, None][i % 5]
-        out.append(interaction(i, holder, subject, DAY + dt.timedelta(days=i % 7)))
-    out.append(interaction(0, None, 4, DAY))
-    return out
+@pytest.fixture()
+def t(spark):
+    rows = [interaction(i, None if i % 17 == 0 else 1 + i % 5, [4, 3, 97, 5, None][i % 5], DAY + dt.timedelta(days=i % 7)) for i in range(60)]
+    return make_tables(spark, interactions=[*rows, interaction(0, None, 4, DAY)])
 
 
-def _exact(t):
-    return {r.CLIENTE_ID: r.QTD for r in usage_by_holder(t.interactions, t.subjects).collect()}
+def exact(interactions, t):
+    return {r.CLIENTE_ID: r.QTD for r in usage_by_holder(interactions, t.subjects).collect()}
 
 
-def test_stream_survives_restart(spark, scratch):
-    t = make_tables(spark, interactions=_rows())
-    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
-    first, second = t.interactions.filter(F.col("id") < 30), t.interactions.filter(F.col("id") >= 30)
-    first.repartition(3).write.parquet(os.path.join(landing, "w1"))
-    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    partial = {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()}
-    assert compact_usage_table(spark, table) is not None
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == partial
-    second.repartition(3).write.parquet(os.path.join(landing, "w2"))
-    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    final = {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()}
-    assert final == _exact(t)
-    assert sum(partial.values()) < sum(final.values())
-    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt).awaitTermination()
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == final
-
-
-def test_merge_store_is_idempotent(spark, scratch):
-    t = make_tables(spark, interactions=_rows())
-    daily = t.interactions.withColumn("day", F.to_date("logged_at"))
-    store = os.path.join(scratch, "store")
-    assert merge_usage_batches(daily.filter(F.col("day") <= "2024-01-03"), t.subjects, store, "day") == 3
-    assert merge_usage_batches(daily.filter(F.col("day") <= "2024-01-03"), t.subjects, store, "day") == 0
-    assert merge_usage_batches(daily, t.subjects, store, "day") == 4
-    got = {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()}
-    assert got == _exact(t)
-    assert merge_usage_batches(daily, t.subjects, store, "day") == 0
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == got
-
-
-def test_stream_recovers_from_a_batch_that_dies_mid_write(spark, scratch, monkeypatch):
-    import pytest
-
-    from contactflow.streaming import usage_stream
-
-    t = make_tables(spark, interactions=_rows())
-    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
-    t.interactions.repartition(4).write.parquet(os.path.join(landing, "w1"))
-    real = usage_stream.write_changed_counts
+def stored(spark, table):
+    return {r.CLIENTE_ID: r.QTD for r in read_usage_counts(spark, table).collect()}
 
-    def dies_on_second_batch(batch, batch_id, target):
-        if batch_id == 1:
-            folder = os.path.join(target, f"batch_id={batch_id:012d}", "attempt=partial")
-            batch.limit(1).write.parquet(os.path.join(folder, "part"))
-            raise RuntimeError("made-up crash for the test")
-        real(batch, batch_id, target)
 
-    monkeypatch.setattr(usage_stream, "write_changed_counts", dies_on_second_batch)
-    query = start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1)
+def test_daily_batches_add_up_and_may_be_applied_again(spark, scratch, t):
+    table, day = os.path.join(scratch, "table"), F.to_date("logged_at")
+    assert stored(spark, table) == {}
+    early, late = t.interactions.filter(day <= "2024-01-03"), t.interactions.filter(day > "2024-01-03")
+    for _ in range(2):
+        store_days(early, t.subjects, table, day)
+        assert stored(spark, table) == exact(early, t)
+    store_days(late, t.subjects, table, day)
+    store_days(t.interactions.filter(day == "2024-01-02"), t.subjects, table, day)
+    assert stored(spark, table) == exact(t.interactions, t)
+
+
+def test_a_failed_batch_leaves_the_table_as_it_was(spark, scratch, t):
+    table, day = os.path.join(scratch, "table"), F.to_date("logged_at")
+    store_days(t.interactions, t.subjects, table, day)
+    broken = t.interactions.withColumn("holder_id", F.raise_error(F.lit("made-up failure for the test")).cast("long"))
     with pytest.raises(Exception):
-        query.awaitTermination()
-    monkeypatch.setattr(usage_stream, "write_changed_counts", real)
-    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == _exact(t)
+        store_days(broken, t.subjects, table, day)
+    assert stored(spark, table) == exact(t.interactions, t)
 
 
-def test_stream_restarts_after_a_crash_between_write_and_commit(spark, scratch, monkeypatch):
-    import pytest
+def test_stream_survives_restart(spark, scratch, t):
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "table", "checkpoint"))
+    run = lambda: start_usage_stream(spark, f"{landing}/*", t.subjects, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    first = t.interactions.filter("id < 30")
+    first.repartition(3).write.parquet(os.path.join(landing, "w1"))
+    run()
+    assert stored(spark, table) == exact(first, t)
+    t.interactions.filter("id >= 30").repartition(3).write.parquet(os.path.join(landing, "w2"))
+    for _ in range(2):
+        run()
+        assert stored(spark, table) == exact(t.interactions, t)
 
-    from contactflow.streaming import usage_stream
 
-    t = make_tables(spark, interactions=_rows())
-    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+@pytest.mark.parametrize("after_write", [False, True])
+def test_stream_counts_once_after_a_crash(spark, scratch, monkeypatch, t, after_write):
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "table", "checkpoint"))
     t.interactions.repartition(4).write.parquet(os.path.join(landing, "w1"))
-    real = usage_stream.write_changed_counts
+    real, calls = usage_counts.store_stream_batch, []
 
-    def dies_after_second_batch(batch, batch_id, target):
-        real(batch, batch_id, target)
-        if batch_id == 1:
+    def dies_in_the_second_batch(*args):
+        calls.append(args)
+        if after_write or len(calls) != 2:
+            real(*args)
+        if len(calls) == 2:
             raise RuntimeError("made-up crash for the test")
 
-    monkeypatch.setattr(usage_stream, "write_changed_counts", dies_after_second_batch)
+    monkeypatch.setattr(usage_counts, "store_stream_batch", dies_in_the_second_batch)
+    run = lambda: start_usage_stream(spark, f"{landing}/*", t.subjects, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     with pytest.raises(Exception):
-        start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    monkeypatch.setattr(usage_stream, "write_changed_counts", real)
-    start_usage_stream(spark, f"{landing}/*", t.subjects, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_table(spark, table).collect()} == _exact(t)
-
-
-def test_merge_that_dies_before_commit_is_ignored(spark, scratch, monkeypatch):
-    import pytest
-
-    from contactflow.sources import storage
-    from contactflow.streaming import usage_store
-
-    t = make_tables(spark, interactions=_rows())
-    daily = t.interactions.withColumn("day", F.to_date("logged_at"))
-    store = os.path.join(scratch, "store")
-    assert merge_usage_batches(daily.filter(F.col("day") <= "2024-01-02"), t.subjects, store, "day") == 2
-    before = {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()}
-
-    def crash(*args, **kwargs):
-        raise RuntimeError("made-up crash for the test")
-
-    monkeypatch.setattr(usage_store.storage, "write_marker", crash)
-    with pytest.raises(RuntimeError):
-        merge_usage_batches(daily, t.subjects, store, "day")
-    monkeypatch.undo()
-    assert storage.write_marker is not crash
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == before
-    assert merge_usage_batches(daily, t.subjects, store, "day") == 5
-    assert {r.CLIENTE_ID: r.QTD for r in read_usage_store(spark, store).collect()} == _exact(t)
+        run()
+    assert stored(spark, table) != exact(t.interactions, t)
+    run()
+    assert stored(spark, table) == exact(t.interactions, t)

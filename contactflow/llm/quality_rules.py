@@ -137,6 +137,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = MAX_LAB
     return found.select("doc_id", "text", F.col("good").cast("double").alias("good")).toArrow().sort_by("doc_id")
 
 
+def _verdicts(column: pa.Array, model: NgramModel | None, min_probability: float) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray | None, np.ndarray]:
+    """For each text its counts, whether it fails the base rules, how likely it is good, and whether it is kept."""
+    texts = Texts.of(column)
+    found = counts(texts)
+    failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
+    likely = model.probability(texts) if model else None
+    return found, failed, likely, ~failed & (likely >= min_probability) if model else ~failed
+
+
+def passing(documents: DataFrame, model: NgramModel | None, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The documents that `judge` keeps, with their own columns only, whatever these are called."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(_verdicts(batch.column("text"), model, min_probability)[3]))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def judge(documents: DataFrame, model: NgramModel | None, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """documents plus its counts, base_failed, probability and kept.
 
@@ -149,11 +168,7 @@ def judge(documents: DataFrame, model: NgramModel | None, min_probability: float
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            texts = Texts.of(batch.column("text"))
-            found = counts(texts)
-            failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
-            likely = model.probability(texts) if model else None
-            kept = ~failed & (likely >= min_probability) if model else ~failed
+            found, failed, likely, kept = _verdicts(batch.column("text"), model, min_probability)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(found[c], pa.int64()) for c in COUNTS), pa.array(failed),
                  pa.array(likely, pa.float64()) if model else pa.nulls(len(batch), pa.float64()), pa.array(kept)],

@@ -39,8 +39,8 @@ def line_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(texts.data == 10)
     start = np.union1d(np.flatnonzero(cut)[:-1], breaks + 1)
     start = start[start < len(texts.data)]
-    end = np.append(start[1:], len(texts.data))
-    end = end - ((texts.data[end - 1] == 10) if len(end) else 0)
+    end = np.append(start, len(texts.data))[1:]
+    end = end - (texts.data[end - 1] == 10)
     worded = np.searchsorted(texts.start, end) > np.searchsorted(texts.start, start)
     start, end = start[worded], end[worded]
     row = np.searchsorted(texts.bounds, start, side="right") - 1

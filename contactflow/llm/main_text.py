@@ -21,9 +21,10 @@ from contactflow.llm.arrays import chunks
 from contactflow.llm.page_layouts import labelled_page
 
 TRAINING_PAGES = 500
+# Comments, elements without text of their own, and tags. As in browsers, a tag left open goes on to the end of the page.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z][^<>]*>""", re.S | re.I)
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from contactflow.llm.arrays import Texts, chunks, mix, shingles
 from contactflow.llm.scratch import saved
-from contactflow.plans.households import component_labels
+from contactflow.plans.households import SPREAD, component_labels, join_spread
 
 SIMILARITY = 0.75
 WORDS = 5
@@ -235,7 +235,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, words:
     lists = partial.filter("shingle IS NOT NULL").select(
         "shingle", F.col("a").alias("set_key"), F.col("least").alias("rest"), (1 - F.col("least") / F.col("overlap")).alias("apart")).distinct()
     most_common = lists.groupBy("shingle").agg(F.min(F.struct("apart", "set_key"))["set_key"].alias("leader"))
-    led = saved(lists.drop("apart").join(most_common, "shingle"), "frequent-lists")
+    led = saved(join_spread(lists.drop("apart"), most_common, "shingle", "set_key"), "frequent-lists")
     stars = led.filter("set_key != leader").select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
     compared = saved(overlaps(saved(rare.union(stars).distinct(), "similar-pairs"), documents, sets, similarity, words), "overlaps")
     links = saved(_links(compared, sets, similarity), "links")
@@ -263,11 +263,14 @@ def _still_apart(led: DataFrame, compared: DataFrame, sets: DataFrame, labels: D
     placed = led.join(grouped, "set_key").join(both, ["leader", "set_key"], "left").withColumn(
         "distance", F.when(F.col("set_key") == F.col("leader"), 0.0).otherwise(F.col("distance")))
     split = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("shingle")
-    open_lists = placed.join(split, "shingle").withColumn("ring", F.floor(F.col("distance") / far))
-    left = open_lists.select("shingle", "ring", *[F.col(c).alias(f"{c}_a") for c in ("set_key", "n", "label", "distance", "rest")])
+    open_lists = join_spread(placed, split, "shingle", "set_key").withColumn("ring", F.floor(F.col("distance") / far))
+    # One side of a list is spread over tasks by set, the other goes to each of them.
+    left = open_lists.select("shingle", "ring", F.pmod(F.xxhash64("set_key"), F.lit(SPREAD)).cast("int").alias("share"), *[
+        F.col(c).alias(f"{c}_a") for c in ("set_key", "n", "label", "distance", "rest")])
     right = open_lists.select("shingle", F.explode(F.array(F.col("ring"), F.col("ring") + 1)).alias("ring"),
                               *[F.col(c).alias(f"{c}_b") for c in ("set_key", "n", "label", "distance", "rest")])
-    met = left.join(right, ["shingle", "ring"]).filter(
+    right = right.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    met = left.join(right, ["shingle", "ring", "share"]).filter(
         (F.col("label_a") != F.col("label_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) <= far + 1e-9)
         & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
         & (F.least("rest_a", "rest_b") >= similarity / (1 + similarity) * (F.col("n_a") + F.col("n_b")) - 1e-9))

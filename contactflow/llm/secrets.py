@@ -3,8 +3,9 @@
 Patterns find candidate credentials. The same value in the hands of many
 owners is an example that people copy; a value that only one or two owners
 have may open something. So candidate hashes are counted over the whole
-corpus by distinct repositories and owners. The owners decide what is live: one
-owner's key may be in many of their repositories and still open something.
+corpus by distinct repositories and owners. One owner's key may be in several of
+their repositories and still open something; what fills a great many of them is
+a placeholder that comes with a template.
 All work is done in Spark expressions.
 """
 
@@ -26,6 +27,7 @@ BASE = ("assign", "access", "hex")
 # A part of a path or URL that is made of words and numbers, with the slash before it.
 WORDY = r"(?:^|/)(?:[_-]?(?:[A-Z]*+[a-z]{2,}+|[A-Z]{2,}+|[0-9]++))++(?=/|$)"
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 50
 
 
 def _is_path(value: Column) -> Column:
@@ -74,16 +76,17 @@ def ownership(found: DataFrame) -> DataFrame:
     return per_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
 
 
-def scanned(documents: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
+def scanned(documents: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """(doc_id, text_key, spans, live) per document.
 
-    live marks spans whose secret has at most max_owners owners. Spans of kind
-    `other` are kept only if live. Equal rows of documents give equal rows here.
+    live marks spans whose secret has at most max_owners owners and is in at most
+    max_repositories repositories. Spans of kind `other` are kept only if live. Equal rows of documents give equal rows here.
     """
     found = saved(candidates(documents), "secret-spans")
     flagged = (found.select("doc_id", "text_key", F.explode("spans").alias("span")).distinct()
                .join(ownership(found), F.col("span.secret") == F.col("secret"))
-               .select("doc_id", "text_key", "span", (F.col("owners") <= max_owners).alias("live"))
+               .select("doc_id", "text_key", "span",
+                       ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live"))
                .filter((F.col("span.kind") != "other") | F.col("live")))
     spans = flagged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.order", "span.end", "span.kind", "live"))).alias("spans"))

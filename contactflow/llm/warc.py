@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.arrays import chunks
+from contactflow.llm.scratch import saved
 from contactflow.sources.storage import fresh_folder
 
 SEGMENT_BYTES = 32_768
@@ -206,9 +207,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "warc")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
-    found = read_archives(spark, folder).select(
+    found = saved(read_archives(spark, folder).select(
         number("record_id").alias("page_id"), F.length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type",
-        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "archived-pages")
     sizes = found.filter("record_type = 'response'").groupBy("payload_digest").agg(F.max("own_bytes").alias("bytes"))
     return found.join(sizes, "payload_digest", "left").select(
         "page_id", F.coalesce("own_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

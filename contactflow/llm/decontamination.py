@@ -8,7 +8,9 @@ the wanted recall is reached, name the pairs to compare, and the exact edit
 distance decides. Edits leave some piece of an item whole when there are more
 pieces than edits, so only windows that hold two whole pieces about where they
 belong are embedded; that loses none. Items too short for two pieces may have
-no edits and are compared wherever their one piece is met.
+no edits and are compared wherever their one piece is met. Items under PIECE
+bytes, such as the answer "yes", are found as whole words; as many clean texts
+hold such words, they only cost a document its place if they are all it says.
 
 Texts are compared in lower case (A to Z) with one space between words.
 Benchmark items go to the tasks in blocks of bounded size.
@@ -115,12 +117,14 @@ class ItemIndex:
         pieces = []
         self.classes: list[tuple[int, list, np.ndarray, np.ndarray, np.ndarray]] = []
         sized = sorted((len(text.encode()), k) for k, (_, text) in enumerate(self.items))
+        self.tiny = {n: self._as_numbers([k for m, k in sized if m == n]) for n in sorted({n for n, _ in sized if n < PIECE})}
+        sized = [(n, k) for n, k in sized if n >= PIECE]
         while sized:
             size = sized[0][0]
             mine = [k for n, k in sized if n < size * CLASS_WIDTH or n == size]
             sized = sized[len(mine):]
             data = np.frombuffer(b"".join(self.items[k][1].encode() + b"\0" for k in mine) + bytes(PIECE), np.uint8)
-            start = np.append(0, np.flatnonzero(data == 0)[: len(mine) - 1] + 1)
+            start = np.cumsum([0] + [len(self.items[k][1].encode()) + 1 for k in mine[:-1]])
             found = _pieces(data)
             for k, at in zip(mine, start, strict=True):
                 n = len(self.items[k][1].encode())
@@ -135,10 +139,33 @@ class ItemIndex:
             owner = np.tile(np.arange(len(mine)), len(places))
             order = np.argsort(keys, kind="stable")
             self.classes.append((size, [steps, places, np.array(mine)], walks, keys[order], owner[order]))
-        self.pieces = np.array(sorted(set(pieces)), np.int64).T
+        self.pieces = np.array(sorted(set(pieces)), np.int64).reshape(-1, 3).T
         self.short = np.array([len(text.encode()) < 2 * PIECE for _, text in self.items])
         self.known[self.pieces[0] >> (32 - TABLE_BITS)] = True
 
+    def _as_numbers(self, items: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of tiny items as numbers, in order, and the items."""
+        found = sorted((int.from_bytes(self.items[k][1].encode(), "little"), k) for k in items)
+        return np.array([n for n, _ in found], np.uint64), np.array([k for _, k in found])
+
+    def _tiny_found(self, data: np.ndarray, begin: np.ndarray, bounds: np.ndarray, alone: bool) -> list[tuple[int, int, int]]:
+        """(row, item, 0) for tiny items that stand in a text as whole words, or are the whole text if alone."""
+        out: set[tuple[int, int, int]] = set()
+        padded = np.append(data, np.zeros(PIECE, np.uint8))
+        for n, (numbers, items) in self.tiny.items():
+            at = begin[np.isin(padded[begin + n], (0, 32))]
+            row = np.searchsorted(bounds, at, "right") - 1
+            if alone:
+                whole = (at == bounds[row]) & (at + n + 1 == bounds[row + 1])
+                at, row = at[whole], row[whole]
+            number = np.zeros(len(at), np.uint64)
+            for i in range(n):
+                number |= padded[at + i].astype(np.uint64) << np.uint64(8 * i)
+            low, high = np.searchsorted(numbers, number), np.searchsorted(numbers, number, "right")
+            for i in np.flatnonzero(high > low):
+                out.update((int(row[i]), int(k), 0) for k in items[low[i] : high[i]])
+        return sorted(out)
+
     @staticmethod
     def _met_twice(keys: np.ndarray) -> np.ndarray:
         """The keys that occur twice, counting those of the neighbouring words."""
@@ -165,12 +192,13 @@ class ItemIndex:
             out.append(mix(key))
         return np.concatenate(out)
 
-    def find(self, column: pa.Array) -> list[tuple[int, int, int]]:
-        """(row, place of the item in items, edits) for every item found in a text."""
+    def find(self, column: pa.Array, tiny_alone: bool = False) -> list[tuple[int, int, int]]:
+        """(row, place of the item in items, edits) for every item found in a text; tiny ones only as whole texts if so wanted."""
         texts = Texts.of(column, lower=True)
         data, begin, bounds = spaced(texts)
-        if len(data) < PIECE:
-            return []
+        tiny = self._tiny_found(data, begin, bounds, tiny_alone)
+        if len(data) < PIECE or not self.pieces.size:
+            return tiny
         met = _pieces(data)
         at = np.flatnonzero(self.known[met >> np.uint32(32 - TABLE_BITS)])
         low, high = (np.searchsorted(self.pieces[0], met[at].astype(np.int64), side) for side in ("left", "right"))
@@ -198,8 +226,8 @@ class ItemIndex:
             close = (walks[:, window] == item_walks[:, item]).mean(2).max(0) >= LEAST_AGREEMENT
             for w, k in zip(near[window[close]], mine[item[close]], strict=True):
                 pairs.setdefault((int(rows[w]), int(k)), []).append(int(begin[w]))
-        return [(row, k, edits) for (row, k), at in pairs.items()
-                if (edits := self._edits(data, bounds[row], bounds[row + 1], self.items[k][1], sorted(set(at)))) is not None]
+        return tiny + [(row, k, edits) for (row, k), at in pairs.items()
+                       if (edits := self._edits(data, bounds[row], bounds[row + 1], self.items[k][1], sorted(set(at)))) is not None]
 
     @staticmethod
     def _edits(data: np.ndarray, low: int, high: int, item: str, places: list[int]) -> int | None:
@@ -220,12 +248,12 @@ class ItemIndex:
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The distinct items (item_id, text), in blocks. Those under PIECE bytes are too short to tell and left out."""
+    """The distinct items (item_id, text) that have words, in blocks."""
     block: list[tuple[int, str]] = []
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     for row in benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct().orderBy("item_id", "text").toLocalIterator():
         words = row["text"].encode().lower().split() if row["text"].isascii() else row["text"].translate(lower).encode().split()
-        if len(b" ".join(words)) >= PIECE:
+        if words:
             block.append((row["item_id"], b" ".join(words).decode()))
         if len(block) == ITEMS_PER_BLOCK:
             yield ItemIndex(block)
@@ -255,13 +283,13 @@ def passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item. Items under PIECE bytes only count as whole texts."""
 
     def cleaned(source: DataFrame, index: ItemIndex) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, most=CHUNK_BYTES):
                 keep = np.ones(len(batch), bool)
-                keep[[r for r, _, _ in index.find(batch.column("text"))]] = False
+                keep[[r for r, _, _ in index.find(batch.column("text"), tiny_alone=True)]] = False
                 yield batch.filter(pa.array(keep))
 
         return source.mapInArrow(clean, source.schema)

@@ -196,6 +196,13 @@ def test_widely_copied_secrets_stay(spark):
     assert texts[5] == "my [SECRET] key" and texts[0] == f"use {shared} here"
 
 
+def test_placeholders_in_very_many_repositories_stay(spark):
+    own, template = "AKIA" + "Z" * 16, "AKIA" + "Q" * 16  # made-up keys
+    rows = [(i, f"{own if i < 9 else template} x", "one owner", f"repository {i}") for i in range(100)]
+    found = secrets.scanned(spark.createDataFrame(rows, "doc_id long, text string, owner string, repository string")).collect()
+    assert all(s.live == (r.doc_id < 9) for r in found for s in r.spans if s.kind == "access")
+
+
 def test_keys_with_slashes_are_told_from_paths(spark):
     rng = random.Random(11)
     # Made-up keys for the test.
@@ -335,6 +342,17 @@ def test_short_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(k + 2, k, 0) for k in range(len(items))]
 
 
+def test_tiny_items_are_whole_words(spark):
+    items = ["no", "é", "a b c", "42", "No"]
+    texts = ["no", "Say NO\nnow", "nothing, piano", "é", "x a  b\tc", "a b cd", "142 42", None, "", "no"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, texts)
+    found = {(r.doc_id, r.item_id) for r in decontamination.passages(docs, benchmark).collect()}
+    assert found == {(0, 0), (0, 4), (1, 0), (1, 4), (3, 1), (4, 2), (6, 3), (9, 0), (9, 4)}
+    kept = {r.doc_id for r in decontamination.without_passages(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {0, 3, 9}
+
+
 def test_loss_difference_prefers_the_target(spark):
     rng = random.Random(7)
     docs = documents(spark, [words(rng, 60) if i % 4 else words(rng, 60).translate(str.maketrans("abcde", "vwxyz")) for i in range(200)] + ODD)

@@ -18,7 +18,7 @@ def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality_rules.fit_ngram_model(quality_rules.labelled_sample(docs, labels))
-    return quality_rules.judge(docs, model).filter("kept").select(docs.columns)
+    return quality_rules.passing(docs, model)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
